@@ -1,0 +1,26 @@
+"""Joining a large table to a small per-key summary.
+
+The summary (one row per file, per table, per partition...) is broadcast
+only after its row count has been checked against a bound; above the bound
+the join stays a shuffle join, where adaptive execution splits skewed keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_MAX_ROWS = 200_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` to ``small`` on ``on``, broadcasting ``small`` when it has at most ``max_rows`` rows.
+
+    ``small`` is cached before it is counted, so the count does not cost a
+    second computation of it.
+    """
+    small = small.persist()
+    n = small.limit(max_rows + 1).count()
+    side = F.broadcast(small) if n <= max_rows else small
+    return big.join(side, on, how)
