@@ -490,6 +490,18 @@ def export_query_csv(spark: SparkSession, source_dir: str, out: str | None = Non
     return sinks.read_exported_csv(spark, out, df.schema)
 
 
+# -- landings -------------------------------------------------------------------------------------
+
+def incremental_profile_merge(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Profile payments month by month of arrival into a stored profile, then read the merged profile."""
+    from trustscore.streaming.profile_store import merged_profile, update_profile_store
+    store = store or sinks.work_path(spark, "payments-profile")
+    df = _t(spark, source_dir, "payments")
+    update_profile_store(df, F.date_format("received_at", "yyyy-MM"), store)
+    return merged_profile(spark, store).select("column_name", "total_rows", "null_count", "min_value",
+                                               "max_value", "mean_value")
+
+
 # -- whole runs -----------------------------------------------------------------------------------
 
 def run_all_checks(spark: SparkSession, source_dir: str) -> DataFrame:
