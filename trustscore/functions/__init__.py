@@ -89,8 +89,8 @@ def is_missing(c: Column, data_type: T.DataType) -> Column:
 
 
 def trim_spaces(c: Column) -> Column:
-    """Remove leading and trailing U+0020 only; tabs and other white space stay."""
-    return F.regexp_replace(c, r"^ +| +$", "")
+    """Remove leading and trailing U+0020 only; tabs and other white space stay (Spark's ``trim``)."""
+    return F.trim(c)
 
 
 def is_blank(c: Column) -> Column:
@@ -139,3 +139,91 @@ _TOKEN_SPLIT = re.compile(r"[^0-9a-z]+")
 def name_tokens(name: str) -> list[str]:
     """Lower-cased name split on '_' and any other non-alphanumeric character."""
     return [t for t in _TOKEN_SPLIT.split(name.lower()) if t]
+
+
+# -- SQL expression text ---------------------------------------------------------------------------
+# Wide tables need hundreds of expressions. Built as SQL text, each costs one
+# parse in the JVM instead of one round trip per operator from Python.
+
+def q(name: str) -> str:
+    """A column name as a quoted SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_str(value: str | None) -> str:
+    """A Python string as a SQL string literal (NULL for None)."""
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_num(value: float | int) -> str:
+    """A number as a SQL literal; floats become exact double literals."""
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, int):
+        return str(value)
+    return f"{float(value)!r}D"
+
+
+def sql_null(type_name: str) -> str:
+    return f"CAST(NULL AS {type_name})"
+
+
+def pct_sql(count: str, total: str) -> str:
+    """``100 * count / total`` rounded half-up to 2 decimals in integer arithmetic; 0 when total is 0."""
+    return (f"CAST(CASE WHEN ({total}) > 0 THEN (({count}) * 20000 + ({total})) div (({total}) * 2) / 100.0 "
+            f"ELSE 0.0 END AS DOUBLE)")
+
+
+def severity_sql(pct: str, cfg: QualityConfig = _DEFAULT) -> str:
+    return (f"CASE WHEN ({pct}) >= {sql_num(cfg.critical_pct)} THEN 'critical' "
+            f"WHEN ({pct}) >= {sql_num(cfg.warning_pct)} THEN 'warning' "
+            f"WHEN ({pct}) > {sql_num(cfg.info_pct)} THEN 'info' ELSE 'pass' END")
+
+
+def score_sql(pct: str) -> str:
+    return f"round(greatest(0.0D, 100.0D - pow(CAST(({pct}) AS DOUBLE), 1.2D)), 2)"
+
+
+def is_float_type(data_type: T.DataType) -> bool:
+    return isinstance(data_type, (T.DoubleType, T.FloatType))
+
+
+def missing_sql(c: str, data_type: T.DataType) -> str:
+    return f"({c} IS NULL OR isnan({c}))" if is_float_type(data_type) else f"({c} IS NULL)"
+
+
+def nan_to_null_sql(c: str, data_type: T.DataType) -> str:
+    return f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)" if is_float_type(data_type) else c
+
+
+def finite_sql(c: str, data_type: T.DataType) -> str:
+    if is_float_type(data_type):
+        return (f"(CASE WHEN isnan({c}) OR abs({c}) = double('Infinity') THEN NULL "
+                f"ELSE CAST({c} AS DOUBLE) END)")
+    return f"CAST({c} AS DOUBLE)"
+
+
+def blank_sql(c: str) -> str:
+    return f"({c} IS NOT NULL AND trim({c}) = '')"
+
+
+def groupable_sql(c: str, data_type: T.DataType) -> str:
+    if isinstance(data_type, T.MapType):
+        return f"array_sort(map_entries({c}))"
+    return nan_to_null_sql(c, data_type)
+
+
+def iso_date_sql(c: str) -> str:
+    s = f"CAST({c} AS STRING)"
+    return (f"CAST(CASE WHEN {s} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' "
+            f"THEN try_to_timestamp({s}, 'yyyy-MM-dd') END AS DATE)")
+
+
+def calendar_date_sql(c: str, data_type: T.DataType) -> str:
+    if isinstance(data_type, T.DateType):
+        return c
+    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
+        return f"to_date({c})"
+    return iso_date_sql(c)

@@ -24,8 +24,8 @@ from pyspark.sql import types as T
 
 from trustscore.config import QualityConfig
 from trustscore.functions import (
-    ISO_DATE_PREFIX, calendar_date, col_ref, finite_or_null, groupable, is_blank, is_missing, nan_to_null,
-    pct_half_up, penalty_score, round_half_up, severity, trim_spaces,
+    ISO_DATE_PREFIX, blank_sql, calendar_date_sql, col_ref, finite_sql, groupable, groupable_sql, missing_sql,
+    nan_to_null_sql, pct_sql, q, score_sql, severity_sql, sql_null, sql_num, sql_str,
 )
 from trustscore.operators.roles import ColumnRole, column_roles
 
@@ -80,40 +80,42 @@ CHECK_SCHEMA = T.StructType([
 CHECK_COLUMNS = [f.name for f in CHECK_SCHEMA.fields]
 
 
-def _lit(v, data_type: T.DataType) -> Column:
-    return v if isinstance(v, Column) else F.lit(v).cast(data_type)
+def _sql_type(dt: T.DataType) -> str:
+    return dt.simpleString().upper()
 
 
-def check_struct(table_name: str | None, rule: str, column_name, *, bad_count, bad_pct, passed, sev, score,
-                 emit, **extras) -> Column:
-    """One check row as a struct, with ``emit`` deciding whether it is reported."""
+def check_struct_sql(table_name: str | None, rule: str, column_name: str | None, *, bad_count: str,
+                     bad_pct: str, passed: str, sev: str, score: str, emit: str, **extras: str) -> str:
+    """One check row as SQL ``named_struct`` text; ``emit`` decides whether it is reported."""
     check_type = RULE_DIMENSION[rule]
-    pct_col = _lit(bad_pct, T.DoubleType())
-    message = F.format_string(f"{check_type}:{rule} %s %% bad",
-                              F.regexp_replace(pct_col.cast("decimal(20,2)").cast("string"),
-                                               r"\.?0+$", ""))
     fields = {
-        "table_name": _lit(table_name, T.StringType()),
-        "check_type": F.lit(check_type),
-        "rule": F.lit(rule),
-        "column_name": _lit(column_name, T.StringType()),
-        "passed": _lit(passed, T.BooleanType()),
-        "severity": _lit(sev, T.StringType()),
-        "score": _lit(score, T.DoubleType()),
-        "bad_count": _lit(bad_count, T.LongType()),
-        "bad_pct": pct_col,
-        "message": message,
+        "table_name": sql_str(table_name),
+        "check_type": sql_str(check_type),
+        "rule": sql_str(rule),
+        "column_name": sql_str(column_name),
+        "passed": passed,
+        "severity": sev,
+        "score": score,
+        "bad_count": bad_count,
+        "bad_pct": bad_pct,
+        "message": (f"concat('{check_type}:{rule} ', regexp_replace(CAST(CAST(({bad_pct}) AS DECIMAL(20,2)) "
+                    f"AS STRING), '\\\\.?0+$', ''), ' % bad')"),
     }
-    for f in CHECK_SCHEMA.fields[len(fields):]:
-        fields[f.name] = _lit(extras.get(f.name), f.dataType)
-    cols = [fields[f.name].cast(f.dataType).alias(f.name) for f in CHECK_SCHEMA.fields]
-    return F.struct(*cols, _lit(emit, T.BooleanType()).alias("emit"))
+    for f in CHECK_SCHEMA.fields:
+        if f.name not in fields:
+            fields[f.name] = extras.get(f.name) or sql_null(_sql_type(f.dataType))
+    body = ", ".join(f"'{f.name}', CAST({fields[f.name]} AS {_sql_type(f.dataType)})" for f in CHECK_SCHEMA.fields)
+    return f"named_struct({body}, 'emit', CAST({emit} AS BOOLEAN))"
 
 
 def _name(r: ColumnRole, stat: str) -> str:
     return f"c{r.ordinal}__{stat}"
 
 
+def _rows_of(df: DataFrame, structs: list[str]) -> DataFrame:
+    return df.selectExpr(f"inline(array({', '.join(structs)}))")
+
+
 class TableChecks:
     """The quality checks of one table.
 
@@ -142,66 +144,67 @@ class TableChecks:
         end = next((r for r in self.roles if r.is_end and "date" in r.name.lower()), None)
         return (start, end) if start is not None and end is not None else None
 
-    def _as_of(self) -> Column:
-        return F.lit(self.cfg.as_of) if self.cfg.as_of is not None else F.current_date()
+    def _as_of(self) -> str:
+        return f"DATE'{self.cfg.as_of.isoformat()}'" if self.cfg.as_of is not None else "current_date()"
 
     # -- pass 1 ----------------------------------------------------------------------------------
-    def pass1_aggregates(self) -> list[Column]:
+    def pass1_aggregates(self) -> list[str]:
         cfg = self.cfg
-        aggs = [F.count(F.lit(1)).alias("total_rows")]
+        aggs = ["count(1) AS total_rows"]
         as_of = self._as_of()
         for r in self.roles:
-            c = col_ref(r.name)
+            c = q(r.name)
             dt = r.data_type
-            missing = is_missing(c, dt)
+            missing = missing_sql(c, dt)
             if r.is_text and (cfg.blank_as_null or self._has("blank_values")):
-                aggs.append(F.count_if(is_blank(c)).alias(_name(r, "blank")))
+                aggs.append(f"count_if({blank_sql(c)}) AS {_name(r, 'blank')}")
                 if cfg.blank_as_null:
-                    missing = missing | is_blank(c)
+                    missing = f"({missing} OR {blank_sql(c)})"
             if self._has("null_rate", "dead_column"):
-                aggs.append(F.count_if(missing).alias(_name(r, "null")))
+                aggs.append(f"count_if({missing}) AS {_name(r, 'null')}")
             if (self._has("id_uniqueness") and r.is_id) or (self._has("case_variants") and r.is_text):
-                aggs.append(F.count_distinct(groupable(c, dt)).alias(_name(r, "distinct")))
+                aggs.append(f"count(DISTINCT {groupable_sql(c, dt)}) AS {_name(r, 'distinct')}")
             if r.is_numeric:
-                v = nan_to_null(c, dt)
+                v = nan_to_null_sql(c, dt)
                 if self._has("negative_values", "age_range"):
-                    aggs += [F.min(v).cast("double").alias(_name(r, "min")),
-                             F.max(v).cast("double").alias(_name(r, "max"))]
+                    aggs += [f"CAST(min({v}) AS DOUBLE) AS {_name(r, 'min')}",
+                             f"CAST(max({v}) AS DOUBLE) AS {_name(r, 'max')}"]
                 if self._has("negative_values") and r.is_signed_measure:
-                    aggs.append(F.count_if(v < 0).alias(_name(r, "neg")))
+                    aggs.append(f"count_if({v} < 0) AS {_name(r, 'neg')}")
                 if self._has("age_range") and r.is_age:
-                    aggs.append(F.count_if((v > F.lit(cfg.age_max)) | (v < F.lit(cfg.age_min)))
-                                .alias(_name(r, "agebad")))
+                    aggs.append(f"count_if({v} > {sql_num(cfg.age_max)} OR {v} < {sql_num(cfg.age_min)}) "
+                                f"AS {_name(r, 'agebad')}")
                 if self._has("outliers"):
-                    aggs += [F.avg(v).cast("double").alias(_name(r, "mean")),
-                             F.stddev_samp(finite_or_null(c, dt)).alias(_name(r, "std"))]
+                    aggs += [f"CAST(avg({v}) AS DOUBLE) AS {_name(r, 'mean')}",
+                             f"stddev_samp({finite_sql(c, dt)}) AS {_name(r, 'std')}"]
             if self._has("staleness") and r.is_date:
-                d = calendar_date(c, dt)
+                d = calendar_date_sql(c, dt)
                 aggs += [
-                    F.count(d).alias(_name(r, "dnn")),
-                    F.min(d).alias(_name(r, "dmin")),
-                    F.max(d).alias(_name(r, "dmax")),
-                    F.count_if(d < F.date_sub(as_of, cfg.stale_days)).alias(_name(r, "stale")),
-                    F.count_if(d > as_of).alias(_name(r, "future")),
+                    f"count({d}) AS {_name(r, 'dnn')}",
+                    f"min({d}) AS {_name(r, 'dmin')}",
+                    f"max({d}) AS {_name(r, 'dmax')}",
+                    f"count_if({d} < date_sub({as_of}, {int(cfg.stale_days)})) AS {_name(r, 'stale')}",
+                    f"count_if({d} > {as_of}) AS {_name(r, 'future')}",
                 ]
             if self._has("date_as_text") and r.is_date_text:
-                aggs += [F.count(c).alias(_name(r, "textnn")),
-                         F.count_if(c.rlike(ISO_DATE_PREFIX)).alias(_name(r, "iso"))]
+                aggs += [f"count({c}) AS {_name(r, 'textnn')}",
+                         f"count_if({c} RLIKE '{ISO_DATE_PREFIX}') AS {_name(r, 'iso')}"]
             if self._has("non_numeric") and r.is_declared_numeric:
-                t = trim_spaces(c)
-                aggs.append(F.count_if(c.isNotNull() & (t != F.lit("")) & ~t.rlike(NUMBER_PATTERN))
-                            .alias(_name(r, "nonnum")))
+                t = f"trim({c})"
+                aggs.append(f"count_if({c} IS NOT NULL AND {t} <> '' AND NOT {t} RLIKE '{NUMBER_PATTERN}') "
+                            f"AS {_name(r, 'nonnum')}")
         pair = self._date_pair() if self._has("date_order") else None
         if pair is not None:
             s, e = pair
-            sd, ed = calendar_date(col_ref(s.name), s.data_type), calendar_date(col_ref(e.name), e.data_type)
-            aggs.append(F.count_if(ed < sd).alias("order_bad"))
+            sd = calendar_date_sql(q(s.name), s.data_type)
+            ed = calendar_date_sql(q(e.name), e.data_type)
+            aggs.append(f"count_if({ed} < {sd}) AS order_bad")
         return aggs
 
     def pass1(self) -> DataFrame:
         """The one-row wide aggregate, cached: later passes and the check rows reuse it."""
         if self._pass1 is None:
-            self._pass1 = self.df.agg(*self.pass1_aggregates()).persist()
+            self._pass1 = self.df.agg(*[F.expr(e) for e in self.pass1_aggregates()]).persist()
         return self._pass1
 
     def pass1_row(self):
@@ -209,82 +212,78 @@ class TableChecks:
             self._pass1_row = self.pass1().first()
         return self._pass1_row
 
-    def pass1_structs(self) -> list[Column]:
+    def pass1_structs(self) -> list[str]:
         cfg = self.cfg
         tn = self.table_name
-        total = F.col("total_rows")
-        out: list[Column] = []
+        total = "total_rows"
+        out: list[str] = []
         for r in self.roles:
             if self._has("null_rate"):
-                nulls = F.col(_name(r, "null"))
-                pct = pct_half_up(nulls, total)
-                out.append(check_struct(tn, "null_rate", r.name, bad_count=nulls, bad_pct=pct,
-                                        passed=pct < F.lit(cfg.completeness_pass_pct), sev=severity(pct, cfg),
-                                        score=penalty_score(pct), emit=F.lit(True), total_rows=total))
+                nulls = _name(r, "null")
+                pct = pct_sql(nulls, total)
+                out.append(check_struct_sql(tn, "null_rate", r.name, bad_count=nulls, bad_pct=pct,
+                                            passed=f"{pct} < {sql_num(cfg.completeness_pass_pct)}",
+                                            sev=severity_sql(pct, cfg), score=score_sql(pct), emit="true",
+                                            total_rows=total))
             if self._has("dead_column"):
-                nulls = F.col(_name(r, "null"))
-                pct = pct_half_up(nulls, total)
-                out.append(check_struct(tn, "dead_column", r.name, bad_count=nulls, bad_pct=pct,
-                                        passed=F.lit(False), sev=F.lit("critical"),
-                                        score=F.lit(cfg.dead_column_score),
-                                        emit=(total > 0) & (pct == F.lit(100.0)), total_rows=total))
+                nulls = _name(r, "null")
+                pct = pct_sql(nulls, total)
+                out.append(check_struct_sql(tn, "dead_column", r.name, bad_count=nulls, bad_pct=pct,
+                                            passed="false", sev="'critical'", score=sql_num(cfg.dead_column_score),
+                                            emit=f"{total} > 0 AND {pct} = 100.0D", total_rows=total))
             if self._has("blank_values") and not r.is_numeric:
-                blanks = F.col(_name(r, "blank")) if r.is_text else F.lit(0).cast("long")
-                pct = pct_half_up(blanks, total)
-                out.append(check_struct(tn, "blank_values", r.name, bad_count=blanks, bad_pct=pct,
-                                        passed=pct == F.lit(0.0), sev=severity(pct, cfg),
-                                        score=penalty_score(pct), emit=F.lit(True), total_rows=total))
+                blanks = _name(r, "blank") if r.is_text else "0L"
+                pct = pct_sql(blanks, total)
+                out.append(check_struct_sql(tn, "blank_values", r.name, bad_count=blanks, bad_pct=pct,
+                                            passed=f"{pct} = 0.0D", sev=severity_sql(pct, cfg), score=score_sql(pct),
+                                            emit="true", total_rows=total))
             if self._has("id_uniqueness") and r.is_id:
-                distinct = F.col(_name(r, "distinct"))
-                uniq = pct_half_up(distinct, total)
-                bad = F.round(F.lit(100.0) - uniq, 2)
-                out.append(check_struct(tn, "id_uniqueness", r.name, bad_count=total - distinct, bad_pct=bad,
-                                        passed=bad < F.lit(cfg.id_uniqueness_pass_pct), sev=severity(bad, cfg),
-                                        score=penalty_score(bad), emit=F.lit(True), total_rows=total,
-                                        distinct_count=distinct, uniqueness_pct=uniq))
+                distinct = _name(r, "distinct")
+                uniq = pct_sql(distinct, total)
+                bad = f"round(100.0D - {uniq}, 2)"
+                out.append(check_struct_sql(tn, "id_uniqueness", r.name, bad_count=f"{total} - {distinct}",
+                                            bad_pct=bad, passed=f"{bad} < {sql_num(cfg.id_uniqueness_pass_pct)}",
+                                            sev=severity_sql(bad, cfg), score=score_sql(bad), emit="true",
+                                            total_rows=total, distinct_count=distinct, uniqueness_pct=uniq))
             if self._has("negative_values") and r.is_signed_measure:
-                neg = F.col(_name(r, "neg"))
-                pct = pct_half_up(neg, total)
-                out.append(check_struct(tn, "negative_values", r.name, bad_count=neg, bad_pct=pct,
-                                        passed=F.lit(False), sev=severity(pct, cfg), score=penalty_score(pct),
-                                        emit=neg > 0, total_rows=total, min_value=F.col(_name(r, "min"))))
+                neg = _name(r, "neg")
+                pct = pct_sql(neg, total)
+                out.append(check_struct_sql(tn, "negative_values", r.name, bad_count=neg, bad_pct=pct,
+                                            passed="false", sev=severity_sql(pct, cfg), score=score_sql(pct),
+                                            emit=f"{neg} > 0", total_rows=total, min_value=_name(r, "min")))
             if self._has("age_range") and r.is_age:
-                mn, mx = F.col(_name(r, "min")), F.col(_name(r, "max"))
-                bad = F.col(_name(r, "agebad"))
-                out.append(check_struct(tn, "age_range", r.name, bad_count=bad, bad_pct=pct_half_up(bad, total),
-                                        passed=F.lit(False), sev=F.lit("warning"),
-                                        score=F.lit(cfg.age_range_score),
-                                        emit=F.coalesce((mx > F.lit(cfg.age_max)) | (mn < F.lit(cfg.age_min)),
-                                                        F.lit(False)),
-                                        total_rows=total, min_value=mn, max_value=mx))
+                mn, mx, bad = _name(r, "min"), _name(r, "max"), _name(r, "agebad")
+                out.append(check_struct_sql(
+                    tn, "age_range", r.name, bad_count=bad, bad_pct=pct_sql(bad, total), passed="false",
+                    sev="'warning'", score=sql_num(cfg.age_range_score),
+                    emit=f"coalesce({mx} > {sql_num(cfg.age_max)} OR {mn} < {sql_num(cfg.age_min)}, false)",
+                    total_rows=total, min_value=mn, max_value=mx))
             if self._has("staleness") and r.is_date:
-                stale, future = F.col(_name(r, "stale")), F.col(_name(r, "future"))
-                pct = pct_half_up(stale, total)
-                passed = (pct <= F.lit(cfg.stale_fail_pct)) & (future == 0)
-                out.append(check_struct(tn, "staleness", r.name, bad_count=stale, bad_pct=pct, passed=passed,
-                                        sev=F.when(passed, F.lit("pass")).otherwise(severity(pct, cfg)),
-                                        score=penalty_score(pct), emit=F.col(_name(r, "dnn")) > 0,
-                                        total_rows=total, non_null_count=F.col(_name(r, "dnn")),
-                                        min_date=F.col(_name(r, "dmin")), max_date=F.col(_name(r, "dmax")),
-                                        future_count=future))
+                stale, future = _name(r, "stale"), _name(r, "future")
+                pct = pct_sql(stale, total)
+                passed = f"({pct} <= {sql_num(cfg.stale_fail_pct)} AND {future} = 0)"
+                out.append(check_struct_sql(
+                    tn, "staleness", r.name, bad_count=stale, bad_pct=pct, passed=passed,
+                    sev=f"CASE WHEN {passed} THEN 'pass' ELSE {severity_sql(pct, cfg)} END", score=score_sql(pct),
+                    emit=f"{_name(r, 'dnn')} > 0", total_rows=total, non_null_count=_name(r, "dnn"),
+                    min_date=_name(r, "dmin"), max_date=_name(r, "dmax"), future_count=future))
             if self._has("date_as_text") and r.is_date_text:
-                nn, iso = F.col(_name(r, "textnn")), F.col(_name(r, "iso"))
-                out.append(check_struct(tn, "date_as_text", r.name, bad_count=iso, bad_pct=pct_half_up(iso, total),
-                                        passed=F.lit(False), sev=F.lit("info"), score=F.lit(cfg.date_as_text_score),
-                                        emit=iso * 2 > nn, total_rows=total, non_null_count=nn))
+                nn, iso = _name(r, "textnn"), _name(r, "iso")
+                out.append(check_struct_sql(tn, "date_as_text", r.name, bad_count=iso, bad_pct=pct_sql(iso, total),
+                                            passed="false", sev="'info'", score=sql_num(cfg.date_as_text_score),
+                                            emit=f"{iso} * 2 > {nn}", total_rows=total, non_null_count=nn))
             if self._has("non_numeric") and r.is_declared_numeric:
-                bad = F.col(_name(r, "nonnum"))
-                pct = pct_half_up(bad, total)
-                out.append(check_struct(tn, "non_numeric", r.name, bad_count=bad, bad_pct=pct, passed=bad == 0,
-                                        sev=severity(pct, cfg), score=penalty_score(pct), emit=F.lit(True),
-                                        total_rows=total))
+                bad = _name(r, "nonnum")
+                pct = pct_sql(bad, total)
+                out.append(check_struct_sql(tn, "non_numeric", r.name, bad_count=bad, bad_pct=pct,
+                                            passed=f"{bad} = 0", sev=severity_sql(pct, cfg), score=score_sql(pct),
+                                            emit="true", total_rows=total))
         pair = self._date_pair() if self._has("date_order") else None
         if pair is not None:
-            bad = F.col("order_bad")
-            pct = pct_half_up(bad, total)
-            out.append(check_struct(tn, "date_order", f"{pair[0].name} → {pair[1].name}", bad_count=bad,
-                                    bad_pct=pct, passed=bad == 0, sev=severity(pct, cfg),
-                                    score=penalty_score(pct), emit=F.lit(True), total_rows=total))
+            pct = pct_sql("order_bad", total)
+            out.append(check_struct_sql(tn, "date_order", f"{pair[0].name} → {pair[1].name}", bad_count="order_bad",
+                                        bad_pct=pct, passed="order_bad = 0", sev=severity_sql(pct, cfg),
+                                        score=score_sql(pct), emit="true", total_rows=total))
         return out
 
     # -- pass 2 ----------------------------------------------------------------------------------
@@ -319,20 +318,21 @@ class TableChecks:
         if not fences and not case:
             return None
         k = self.cfg.outlier_sigmas
-        aggs = [F.count(F.lit(1)).alias("total_rows")]
+        aggs = ["count(1) AS total_rows"]
         for r in self.roles:
             if r.name in fences:
                 m, s = fences[r.name]
-                v = nan_to_null(col_ref(r.name), r.data_type).cast("double")
-                aggs.append(F.count_if((v > F.lit(m + k * s)) | (v < F.lit(m - k * s))).alias(_name(r, "outl")))
+                v = f"CAST({nan_to_null_sql(q(r.name), r.data_type)} AS DOUBLE)"
+                aggs.append(f"count_if({v} > {sql_num(m + k * s)} OR {v} < {sql_num(m - k * s)}) "
+                            f"AS {_name(r, 'outl')}")
         for r in case:
-            aggs.append(F.count_distinct(F.upper(col_ref(r.name))).alias(_name(r, "udistinct")))
-        return self.df.agg(*aggs)
+            aggs.append(f"count(DISTINCT upper({q(r.name)})) AS {_name(r, 'udistinct')}")
+        return self.df.agg(*[F.expr(e) for e in aggs])
 
-    def pass2_structs(self) -> list[Column]:
+    def pass2_structs(self) -> list[str]:
         cfg = self.cfg
         tn = self.table_name
-        total = F.col("total_rows")
+        total = "total_rows"
         fences = self._outlier_fences()
         case = self._case_candidates()
         row = self.pass1_row() if (fences or case) else None
@@ -340,31 +340,29 @@ class TableChecks:
         for r in self.roles:
             if r.name in fences:
                 m, s = fences[r.name]
-                bad = F.col(_name(r, "outl"))
-                pct = pct_half_up(bad, total)
-                out.append(check_struct(tn, "outliers", r.name, bad_count=bad, bad_pct=pct, passed=F.lit(False),
-                                        sev=severity(pct, cfg), score=penalty_score(pct), emit=pct > 0,
-                                        total_rows=total, mean_value=F.lit(m), std_value=F.lit(s)))
+                bad = _name(r, "outl")
+                pct = pct_sql(bad, total)
+                out.append(check_struct_sql(tn, "outliers", r.name, bad_count=bad, bad_pct=pct, passed="false",
+                                            sev=severity_sql(pct, cfg), score=score_sql(pct), emit=f"{pct} > 0",
+                                            total_rows=total, mean_value=sql_num(m), std_value=sql_num(s)))
         for r in case:
-            d = row[_name(r, "distinct")]
-            ud = F.col(_name(r, "udistinct"))
-            out.append(check_struct(tn, "case_variants", r.name, bad_count=F.lit(d) - ud,
-                                    bad_pct=pct_half_up(F.lit(d) - ud, total), passed=F.lit(False),
-                                    sev=F.lit("warning"), score=F.lit(cfg.case_score), emit=ud < F.lit(d),
-                                    total_rows=total, distinct_count=F.lit(d)))
+            d = int(row[_name(r, "distinct")])
+            ud = _name(r, "udistinct")
+            out.append(check_struct_sql(tn, "case_variants", r.name, bad_count=f"{d} - {ud}",
+                                        bad_pct=pct_sql(f"{d} - {ud}", total), passed="false", sev="'warning'",
+                                        score=sql_num(cfg.case_score), emit=f"{ud} < {d}", total_rows=total,
+                                        distinct_count=str(d)))
         return out
 
     # -- pass 3 ----------------------------------------------------------------------------------
     def duplicate_aggregate(self) -> DataFrame:
         return duplicate_summary(self.df)
 
-    def duplicate_structs(self) -> list[Column]:
-        total = F.col("total_rows")
-        bad = F.col("surplus_rows")
-        pct = pct_half_up(bad, total)
-        return [check_struct(self.table_name, "duplicate_rows", None, bad_count=bad, bad_pct=pct, passed=bad == 0,
-                             sev=severity(pct, self.cfg), score=penalty_score(pct), emit=F.lit(True),
-                             total_rows=total, duplicate_groups=F.col("duplicate_groups"))]
+    def duplicate_structs(self) -> list[str]:
+        pct = pct_sql("surplus_rows", "total_rows")
+        return [check_struct_sql(self.table_name, "duplicate_rows", None, bad_count="surplus_rows", bad_pct=pct,
+                                 passed="surplus_rows = 0", sev=severity_sql(pct, self.cfg), score=score_sql(pct),
+                                 emit="true", total_rows="total_rows", duplicate_groups="duplicate_groups")]
 
     # -- all -------------------------------------------------------------------------------------
     def results(self, include_silent: bool = False) -> DataFrame:
@@ -372,22 +370,22 @@ class TableChecks:
         parts = []
         s1 = self.pass1_structs()
         if s1:
-            parts.append(self.pass1().select(F.inline(F.array(*s1))))
+            parts.append(_rows_of(self.pass1(), s1))
         p2 = self.pass2()
         if p2 is not None:
             s2 = self.pass2_structs()
             if s2:
-                parts.append(p2.select(F.inline(F.array(*s2))))
+                parts.append(_rows_of(p2, s2))
         if self._has("duplicate_rows"):
-            parts.append(self.duplicate_aggregate().select(F.inline(F.array(*self.duplicate_structs()))))
+            parts.append(_rows_of(self.duplicate_aggregate(), self.duplicate_structs()))
         if not parts:
             return self.df.sparkSession.createDataFrame([], CHECK_SCHEMA)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
         if not include_silent:
-            out = out.filter(F.col("emit"))
-        return out.drop("emit") if not include_silent else out
+            return out.filter("emit").drop("emit")
+        return out
 
 
 def _half_up(x: float, scale: int) -> float:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trustscore.functions import (
-    col_ref, finite_or_null, groupable, is_blank, is_missing, nan_to_null, pct_half_up, round_half_up,
+    blank_sql, col_ref, finite_sql, groupable, groupable_sql, missing_sql, nan_to_null_sql, pct_half_up, pct_sql, q,
+    sql_null, sql_num, sql_str,
 )
 from trustscore.operators.roles import ColumnRole, column_roles
 
@@ -45,81 +46,79 @@ class ProfileOptions:
     approx_rsd: float = 0.01
 
 
-def profile_aggregates(roles: list[ColumnRole], opts: ProfileOptions = ProfileOptions()) -> list[Column]:
-    """Aggregate expressions of the column profile, one alias per statistic."""
-    aggs: list[Column] = [F.count(F.lit(1)).alias("total_rows")]
+def profile_aggregate_sql(roles: list[ColumnRole], opts: ProfileOptions = ProfileOptions()) -> list[str]:
+    """Aggregate expressions (SQL text) of the column profile, one alias per statistic."""
+    aggs = ["count(1) AS total_rows"]
     for r in roles:
-        c = col_ref(r.name)
-        missing = is_missing(c, r.data_type)
+        c = q(r.name)
+        missing = missing_sql(c, r.data_type)
         if r.is_text:
-            blank = is_blank(c)
-            aggs.append(F.count_if(blank).alias(stat_name(r, "blank")))
+            aggs.append(f"count_if({blank_sql(c)}) AS {stat_name(r, 'blank')}")
             if opts.blank_as_null:
-                missing = missing | blank
-        aggs.append(F.count_if(missing).alias(stat_name(r, "null")))
+                missing = f"({missing} OR {blank_sql(c)})"
+        aggs.append(f"count_if({missing}) AS {stat_name(r, 'null')}")
+        value = groupable_sql(c, r.data_type)
+        if r.is_text and opts.blank_as_null:
+            value = f"(CASE WHEN {blank_sql(c)} THEN NULL ELSE {c} END)"
         if opts.distinct == "exact":
-            value = groupable(c, r.data_type)
-            if r.is_text and opts.blank_as_null:
-                value = F.when(~is_blank(c), c)
-            aggs.append(F.count_distinct(value).alias(stat_name(r, "distinct")))
+            aggs.append(f"count(DISTINCT {value}) AS {stat_name(r, 'distinct')}")
         elif opts.distinct == "approx":
-            aggs.append(F.approx_count_distinct(groupable(c, r.data_type), opts.approx_rsd)
-                        .alias(stat_name(r, "distinct")))
+            aggs.append(f"approx_count_distinct({value}, {sql_num(opts.approx_rsd)}) AS {stat_name(r, 'distinct')}")
         if r.is_numeric:
-            v = nan_to_null(c, r.data_type)
-            fin = finite_or_null(c, r.data_type)
+            v = nan_to_null_sql(c, r.data_type)
+            fin = finite_sql(c, r.data_type)
             aggs += [
-                F.count(v).alias(stat_name(r, "nonnull")),
-                F.min(v).cast("double").alias(stat_name(r, "min")),
-                F.max(v).cast("double").alias(stat_name(r, "max")),
-                F.avg(v).cast("double").alias(stat_name(r, "mean")),
-                F.count(fin).alias(stat_name(r, "finite")),
-                F.stddev_samp(fin).alias(stat_name(r, "std")),
+                f"count({v}) AS {stat_name(r, 'nonnull')}",
+                f"CAST(min({v}) AS DOUBLE) AS {stat_name(r, 'min')}",
+                f"CAST(max({v}) AS DOUBLE) AS {stat_name(r, 'max')}",
+                f"CAST(avg({v}) AS DOUBLE) AS {stat_name(r, 'mean')}",
+                f"count({fin}) AS {stat_name(r, 'finite')}",
+                f"stddev_samp({fin}) AS {stat_name(r, 'std')}",
             ]
     return aggs
 
 
-def _profile_struct(r: ColumnRole, table_name: str, opts: ProfileOptions) -> Column:
-    total = F.col("total_rows")
-    nulls = F.col(stat_name(r, "null"))
-    distinct = (F.col(stat_name(r, "distinct")) if opts.distinct != "none"
-                else F.lit(None).cast("long"))
+def profile_aggregates(roles: list[ColumnRole], opts: ProfileOptions = ProfileOptions()) -> list[Column]:
+    """Aggregate columns of the column profile, one alias per statistic."""
+    return [F.expr(e) for e in profile_aggregate_sql(roles, opts)]
+
+
+def _profile_struct_sql(r: ColumnRole, table_name: str | None, opts: ProfileOptions) -> str:
+    total = "total_rows"
+    nulls = stat_name(r, "null")
+    distinct = stat_name(r, "distinct") if opts.distinct != "none" else sql_null("BIGINT")
     if r.is_numeric:
-        mn, mx = F.col(stat_name(r, "min")), F.col(stat_name(r, "max"))
-        mean = round_half_up(F.col(stat_name(r, "mean")), 4)
-        std = round_half_up(F.col(stat_name(r, "std")), 4)
-        nonnull = F.col(stat_name(r, "nonnull"))
-        finite = F.col(stat_name(r, "finite"))
+        mn, mx = stat_name(r, "min"), stat_name(r, "max")
+        mean = f"round({stat_name(r, 'mean')}, 4)"
+        std = f"round({stat_name(r, 'std')}, 4)"
+        nonnull, finite = stat_name(r, "nonnull"), stat_name(r, "finite")
     else:
-        mn = mx = mean = std = F.lit(None).cast("double")
-        nonnull = total - nulls
-        finite = F.lit(None).cast("long")
-    blank = F.col(stat_name(r, "blank")) if r.is_text else F.lit(None).cast("long")
-    return F.struct(
-        F.lit(table_name).cast("string").alias("table_name"),
-        F.lit(r.name).alias("column_name"),
-        F.lit(r.ordinal).alias("ordinal"),
-        F.lit(r.data_type.simpleString()).alias("data_type"),
-        total.alias("total_rows"),
-        nulls.cast("long").alias("null_count"),
-        pct_half_up(nulls, total).alias("null_pct"),
-        distinct.cast("long").alias("distinct_count"),
-        pct_half_up(distinct, total).alias("uniqueness_pct"),
-        mn.alias("min_value"),
-        mx.alias("max_value"),
-        mean.alias("mean_value"),
-        std.alias("std_value"),
-        blank.cast("long").alias("blank_count"),
-        nonnull.cast("long").alias("non_null_count"),
-        finite.cast("long").alias("finite_count"),
-    )
+        mn = mx = mean = std = sql_null("DOUBLE")
+        nonnull, finite = f"({total} - {nulls})", sql_null("BIGINT")
+    blank = stat_name(r, "blank") if r.is_text else sql_null("BIGINT")
+    fields = [
+        ("table_name", sql_str(table_name)),
+        ("column_name", sql_str(r.name)),
+        ("ordinal", str(r.ordinal)),
+        ("data_type", sql_str(r.data_type.simpleString())),
+        ("total_rows", total),
+        ("null_count", f"CAST({nulls} AS BIGINT)"),
+        ("null_pct", pct_sql(nulls, total)),
+        ("distinct_count", f"CAST({distinct} AS BIGINT)"),
+        ("uniqueness_pct", pct_sql(distinct, total) if opts.distinct != "none" else sql_null("DOUBLE")),
+        ("min_value", mn), ("max_value", mx), ("mean_value", mean), ("std_value", std),
+        ("blank_count", f"CAST({blank} AS BIGINT)"),
+        ("non_null_count", f"CAST({nonnull} AS BIGINT)"),
+        ("finite_count", f"CAST({finite} AS BIGINT)"),
+    ]
+    return "named_struct(" + ", ".join(f"'{k}', {v}" for k, v in fields) + ")"
 
 
 def profile_from_aggregate(agg_row: DataFrame, roles: list[ColumnRole], table_name: str | None,
                            opts: ProfileOptions = ProfileOptions()) -> DataFrame:
     """Reshape the one-row wide aggregate into one row per column."""
-    structs = [_profile_struct(r, table_name, opts) for r in roles]
-    return agg_row.select(F.inline(F.array(*structs)))
+    structs = ", ".join(_profile_struct_sql(r, table_name, opts) for r in roles)
+    return agg_row.selectExpr(f"inline(array({structs}))")
 
 
 def table_profile(df: DataFrame, table_name: str | None = None,
