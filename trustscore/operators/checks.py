@@ -84,36 +84,97 @@ def _sql_type(dt: T.DataType) -> str:
     return dt.simpleString().upper()
 
 
-def check_struct_sql(table_name: str | None, rule: str, column_name: str | None, *, bad_count: str,
-                     bad_pct: str, passed: str, sev: str, score: str, emit: str, **extras: str) -> str:
-    """One check row as SQL ``named_struct`` text; ``emit`` decides whether it is reported."""
-    check_type = RULE_DIMENSION[rule]
-    fields = {
-        "table_name": sql_str(table_name),
-        "check_type": sql_str(check_type),
-        "rule": sql_str(rule),
-        "column_name": sql_str(column_name),
-        "passed": passed,
-        "severity": sev,
-        "score": score,
-        "bad_count": bad_count,
-        "bad_pct": bad_pct,
-        "message": (f"concat('{check_type}:{rule} ', regexp_replace(CAST(CAST(({bad_pct}) AS DECIMAL(20,2)) "
-                    f"AS STRING), '\\\\.?0+$', ''), ' % bad')"),
+# Raw fields of a check before its verdict is derived; anything not given is null.
+RAW_FIELDS: tuple[tuple[str, str], ...] = (
+    ("bad_count", "BIGINT"), ("non_null_count", "BIGINT"), ("distinct_count", "BIGINT"),
+    ("duplicate_groups", "BIGINT"), ("min_value", "DOUBLE"), ("max_value", "DOUBLE"),
+    ("mean_value", "DOUBLE"), ("std_value", "DOUBLE"), ("min_date", "DATE"), ("max_date", "DATE"),
+    ("future_count", "BIGINT"),
+)
+
+# Checks per projection when check rows are unfolded from a one-row aggregate.
+# Keeps each generated method well under the JVM's 64 KB limit at any table width.
+STRUCTS_PER_PROJECTION = 48
+
+
+def raw_check_struct(rule: str, column_name: str | None, **fields: str) -> str:
+    """One check as SQL ``named_struct`` text of raw counts; the verdict is derived later, once."""
+    unknown = set(fields) - {n for n, _ in RAW_FIELDS}
+    if unknown:
+        raise ValueError(f"unknown check fields: {sorted(unknown)}")
+    body = [f"'rule', {sql_str(rule)}", f"'column_name', {sql_str(column_name)}"]
+    body += [f"'{n}', CAST({fields.get(n, 'NULL')} AS {t})" for n, t in RAW_FIELDS]
+    return "named_struct(" + ", ".join(body) + ")"
+
+
+def _case(rule_values: dict[str, str], default: str) -> str:
+    whens = " ".join(f"WHEN {sql_str(r)} THEN {v}" for r, v in rule_values.items())
+    return f"CASE rule {whens} ELSE {default} END"
+
+
+def derive_verdicts(raw: DataFrame, table_name: str | None, cfg: QualityConfig = QualityConfig()) -> DataFrame:
+    """Check rows (``CHECK_SCHEMA`` plus ``emit``) from raw check rows with a ``total_rows`` column.
+
+    The rules' thresholds, fixed severities and scores are one CASE per field,
+    evaluated once per check row rather than spelled out for every column.
+    """
+    total = "total_rows"
+    pct = pct_sql("bad_count", total)
+    uniq = pct_sql("distinct_count", total)
+    step1 = raw.selectExpr(
+        "*",
+        f"{_case({r: sql_str(d) for r, d in RULE_DIMENSION.items()}, 'NULL')} AS check_type",
+        f"CASE WHEN rule = 'id_uniqueness' THEN round(100.0D - {uniq}, 2) ELSE {pct} END AS bad_pct",
+        f"CASE WHEN rule = 'id_uniqueness' THEN {uniq} END AS uniqueness_pct",
+    )
+    passed = _case({
+        "null_rate": f"bad_pct < {sql_num(cfg.completeness_pass_pct)}",
+        "blank_values": "bad_pct = 0.0D",
+        "id_uniqueness": f"bad_pct < {sql_num(cfg.id_uniqueness_pass_pct)}",
+        "staleness": f"(bad_pct <= {sql_num(cfg.stale_fail_pct)} AND future_count = 0)",
+        "non_numeric": "bad_count = 0", "date_order": "bad_count = 0", "duplicate_rows": "bad_count = 0",
+    }, "false")
+    step2 = step1.selectExpr("*", f"{passed} AS passed")
+    banded = severity_sql("bad_pct", cfg)
+    sev = _case({"age_range": "'warning'", "case_variants": "'warning'", "date_as_text": "'info'",
+                 "dead_column": "'critical'",
+                 "staleness": f"CASE WHEN passed THEN 'pass' ELSE {banded} END"}, banded)
+    score = _case({"age_range": sql_num(cfg.age_range_score), "case_variants": sql_num(cfg.case_score),
+                   "date_as_text": sql_num(cfg.date_as_text_score),
+                   "dead_column": sql_num(cfg.dead_column_score)}, score_sql("bad_pct"))
+    emit = _case({
+        "dead_column": f"{total} > 0 AND bad_pct = 100.0D",
+        "negative_values": "bad_count > 0",
+        "age_range": (f"coalesce(max_value > {sql_num(cfg.age_max)} OR "
+                      f"min_value < {sql_num(cfg.age_min)}, false)"),
+        "staleness": "non_null_count > 0",
+        "date_as_text": "bad_count * 2 > non_null_count",
+        "outliers": "bad_pct > 0.0D",
+        "case_variants": "bad_count > 0",
+    }, "true")
+    message = ("concat(check_type, ':', rule, ' ', regexp_replace(CAST(CAST(bad_pct AS DECIMAL(20,2)) "
+               "AS STRING), '\\\\.?0+$', ''), ' % bad')")
+    derived = {
+        "table_name": sql_str(table_name), "severity": sev, "score": score, "message": message,
+        "total_rows": total,
     }
-    for f in CHECK_SCHEMA.fields:
-        if f.name not in fields:
-            fields[f.name] = extras.get(f.name) or sql_null(_sql_type(f.dataType))
-    body = ", ".join(f"'{f.name}', CAST({fields[f.name]} AS {_sql_type(f.dataType)})" for f in CHECK_SCHEMA.fields)
-    return f"named_struct({body}, 'emit', CAST({emit} AS BOOLEAN))"
+    cols = [f"CAST({derived.get(f.name, f.name)} AS {_sql_type(f.dataType)}) AS {f.name}" for f in CHECK_SCHEMA.fields]
+    return step2.selectExpr(*cols, f"CAST({emit} AS BOOLEAN) AS emit")
 
 
-def _name(r: ColumnRole, stat: str) -> str:
-    return f"c{r.ordinal}__{stat}"
+def check_rows(agg: DataFrame, structs: list[str], table_name: str | None,
+               cfg: QualityConfig = QualityConfig()) -> DataFrame:
+    """Unfold raw check structs over a one-row aggregate with ``total_rows`` and derive their verdicts."""
+    chunks = [structs[i:i + STRUCTS_PER_PROJECTION] for i in range(0, len(structs), STRUCTS_PER_PROJECTION)]
+    raw = None
+    for chunk in chunks:
+        part = agg.selectExpr(f"CAST({'total_rows'} AS BIGINT) AS total_rows", f"inline(array({', '.join(chunk)}))")
+        raw = part if raw is None else raw.unionByName(part)
+    return derive_verdicts(raw, table_name, cfg)
 
 
-def _rows_of(df: DataFrame, structs: list[str]) -> DataFrame:
-    return df.selectExpr(f"inline(array({', '.join(structs)}))")
+def _name(r: ColumnRole, stat: str) -> str:
+    return f"c{r.ordinal}__{stat}"
 
 
 class TableChecks:
@@ -213,77 +274,37 @@ class TableChecks:
         return self._pass1_row
 
     def pass1_structs(self) -> list[str]:
-        cfg = self.cfg
-        tn = self.table_name
-        total = "total_rows"
         out: list[str] = []
         for r in self.roles:
             if self._has("null_rate"):
-                nulls = _name(r, "null")
-                pct = pct_sql(nulls, total)
-                out.append(check_struct_sql(tn, "null_rate", r.name, bad_count=nulls, bad_pct=pct,
-                                            passed=f"{pct} < {sql_num(cfg.completeness_pass_pct)}",
-                                            sev=severity_sql(pct, cfg), score=score_sql(pct), emit="true",
-                                            total_rows=total))
+                out.append(raw_check_struct("null_rate", r.name, bad_count=_name(r, "null")))
             if self._has("dead_column"):
-                nulls = _name(r, "null")
-                pct = pct_sql(nulls, total)
-                out.append(check_struct_sql(tn, "dead_column", r.name, bad_count=nulls, bad_pct=pct,
-                                            passed="false", sev="'critical'", score=sql_num(cfg.dead_column_score),
-                                            emit=f"{total} > 0 AND {pct} = 100.0D", total_rows=total))
+                out.append(raw_check_struct("dead_column", r.name, bad_count=_name(r, "null")))
             if self._has("blank_values") and not r.is_numeric:
-                blanks = _name(r, "blank") if r.is_text else "0L"
-                pct = pct_sql(blanks, total)
-                out.append(check_struct_sql(tn, "blank_values", r.name, bad_count=blanks, bad_pct=pct,
-                                            passed=f"{pct} = 0.0D", sev=severity_sql(pct, cfg), score=score_sql(pct),
-                                            emit="true", total_rows=total))
+                out.append(raw_check_struct("blank_values", r.name,
+                                            bad_count=_name(r, "blank") if r.is_text else "0"))
             if self._has("id_uniqueness") and r.is_id:
                 distinct = _name(r, "distinct")
-                uniq = pct_sql(distinct, total)
-                bad = f"round(100.0D - {uniq}, 2)"
-                out.append(check_struct_sql(tn, "id_uniqueness", r.name, bad_count=f"{total} - {distinct}",
-                                            bad_pct=bad, passed=f"{bad} < {sql_num(cfg.id_uniqueness_pass_pct)}",
-                                            sev=severity_sql(bad, cfg), score=score_sql(bad), emit="true",
-                                            total_rows=total, distinct_count=distinct, uniqueness_pct=uniq))
+                out.append(raw_check_struct("id_uniqueness", r.name, bad_count=f"total_rows - {distinct}",
+                                            distinct_count=distinct))
             if self._has("negative_values") and r.is_signed_measure:
-                neg = _name(r, "neg")
-                pct = pct_sql(neg, total)
-                out.append(check_struct_sql(tn, "negative_values", r.name, bad_count=neg, bad_pct=pct,
-                                            passed="false", sev=severity_sql(pct, cfg), score=score_sql(pct),
-                                            emit=f"{neg} > 0", total_rows=total, min_value=_name(r, "min")))
+                out.append(raw_check_struct("negative_values", r.name, bad_count=_name(r, "neg"),
+                                            min_value=_name(r, "min")))
             if self._has("age_range") and r.is_age:
-                mn, mx, bad = _name(r, "min"), _name(r, "max"), _name(r, "agebad")
-                out.append(check_struct_sql(
-                    tn, "age_range", r.name, bad_count=bad, bad_pct=pct_sql(bad, total), passed="false",
-                    sev="'warning'", score=sql_num(cfg.age_range_score),
-                    emit=f"coalesce({mx} > {sql_num(cfg.age_max)} OR {mn} < {sql_num(cfg.age_min)}, false)",
-                    total_rows=total, min_value=mn, max_value=mx))
+                out.append(raw_check_struct("age_range", r.name, bad_count=_name(r, "agebad"),
+                                            min_value=_name(r, "min"), max_value=_name(r, "max")))
             if self._has("staleness") and r.is_date:
-                stale, future = _name(r, "stale"), _name(r, "future")
-                pct = pct_sql(stale, total)
-                passed = f"({pct} <= {sql_num(cfg.stale_fail_pct)} AND {future} = 0)"
-                out.append(check_struct_sql(
-                    tn, "staleness", r.name, bad_count=stale, bad_pct=pct, passed=passed,
-                    sev=f"CASE WHEN {passed} THEN 'pass' ELSE {severity_sql(pct, cfg)} END", score=score_sql(pct),
-                    emit=f"{_name(r, 'dnn')} > 0", total_rows=total, non_null_count=_name(r, "dnn"),
-                    min_date=_name(r, "dmin"), max_date=_name(r, "dmax"), future_count=future))
+                out.append(raw_check_struct("staleness", r.name, bad_count=_name(r, "stale"),
+                                            non_null_count=_name(r, "dnn"), min_date=_name(r, "dmin"),
+                                            max_date=_name(r, "dmax"), future_count=_name(r, "future")))
             if self._has("date_as_text") and r.is_date_text:
-                nn, iso = _name(r, "textnn"), _name(r, "iso")
-                out.append(check_struct_sql(tn, "date_as_text", r.name, bad_count=iso, bad_pct=pct_sql(iso, total),
-                                            passed="false", sev="'info'", score=sql_num(cfg.date_as_text_score),
-                                            emit=f"{iso} * 2 > {nn}", total_rows=total, non_null_count=nn))
+                out.append(raw_check_struct("date_as_text", r.name, bad_count=_name(r, "iso"),
+                                            non_null_count=_name(r, "textnn")))
             if self._has("non_numeric") and r.is_declared_numeric:
-                bad = _name(r, "nonnum")
-                pct = pct_sql(bad, total)
-                out.append(check_struct_sql(tn, "non_numeric", r.name, bad_count=bad, bad_pct=pct,
-                                            passed=f"{bad} = 0", sev=severity_sql(pct, cfg), score=score_sql(pct),
-                                            emit="true", total_rows=total))
+                out.append(raw_check_struct("non_numeric", r.name, bad_count=_name(r, "nonnum")))
         pair = self._date_pair() if self._has("date_order") else None
         if pair is not None:
-            pct = pct_sql("order_bad", total)
-            out.append(check_struct_sql(tn, "date_order", f"{pair[0].name} → {pair[1].name}", bad_count="order_bad",
-                                        bad_pct=pct, passed="order_bad = 0", sev=severity_sql(pct, cfg),
-                                        score=score_sql(pct), emit="true", total_rows=total))
+            out.append(raw_check_struct("date_order", f"{pair[0].name} → {pair[1].name}", bad_count="order_bad"))
         return out
 
     # -- pass 2 ----------------------------------------------------------------------------------
@@ -330,27 +351,18 @@ class TableChecks:
         return self.df.agg(*[F.expr(e) for e in aggs])
 
     def pass2_structs(self) -> list[str]:
-        cfg = self.cfg
-        tn = self.table_name
-        total = "total_rows"
         fences = self._outlier_fences()
         case = self._case_candidates()
-        row = self.pass1_row() if (fences or case) else None
+        row = self.pass1_row() if case else None
         out = []
         for r in self.roles:
             if r.name in fences:
                 m, s = fences[r.name]
-                bad = _name(r, "outl")
-                pct = pct_sql(bad, total)
-                out.append(check_struct_sql(tn, "outliers", r.name, bad_count=bad, bad_pct=pct, passed="false",
-                                            sev=severity_sql(pct, cfg), score=score_sql(pct), emit=f"{pct} > 0",
-                                            total_rows=total, mean_value=sql_num(m), std_value=sql_num(s)))
+                out.append(raw_check_struct("outliers", r.name, bad_count=_name(r, "outl"),
+                                            mean_value=sql_num(m), std_value=sql_num(s)))
         for r in case:
             d = int(row[_name(r, "distinct")])
-            ud = _name(r, "udistinct")
-            out.append(check_struct_sql(tn, "case_variants", r.name, bad_count=f"{d} - {ud}",
-                                        bad_pct=pct_sql(f"{d} - {ud}", total), passed="false", sev="'warning'",
-                                        score=sql_num(cfg.case_score), emit=f"{ud} < {d}", total_rows=total,
+            out.append(raw_check_struct("case_variants", r.name, bad_count=f"{d} - {_name(r, 'udistinct')}",
                                         distinct_count=str(d)))
         return out
 
@@ -359,10 +371,8 @@ class TableChecks:
         return duplicate_summary(self.df)
 
     def duplicate_structs(self) -> list[str]:
-        pct = pct_sql("surplus_rows", "total_rows")
-        return [check_struct_sql(self.table_name, "duplicate_rows", None, bad_count="surplus_rows", bad_pct=pct,
-                                 passed="surplus_rows = 0", sev=severity_sql(pct, self.cfg), score=score_sql(pct),
-                                 emit="true", total_rows="total_rows", duplicate_groups="duplicate_groups")]
+        return [raw_check_struct("duplicate_rows", None, bad_count="surplus_rows",
+                                 duplicate_groups="duplicate_groups")]
 
     # -- all -------------------------------------------------------------------------------------
     def results(self, include_silent: bool = False) -> DataFrame:
@@ -370,16 +380,18 @@ class TableChecks:
         parts = []
         s1 = self.pass1_structs()
         if s1:
-            parts.append(_rows_of(self.pass1(), s1))
+            parts.append(check_rows(self.pass1(), s1, self.table_name, self.cfg))
         p2 = self.pass2()
         if p2 is not None:
             s2 = self.pass2_structs()
             if s2:
-                parts.append(_rows_of(p2, s2))
+                parts.append(check_rows(p2.persist(), s2, self.table_name, self.cfg))
         if self._has("duplicate_rows"):
-            parts.append(_rows_of(self.duplicate_aggregate(), self.duplicate_structs()))
+            parts.append(check_rows(self.duplicate_aggregate().persist(), self.duplicate_structs(),
+                                    self.table_name, self.cfg))
         if not parts:
-            return self.df.sparkSession.createDataFrame([], CHECK_SCHEMA)
+            empty = self.df.sparkSession.createDataFrame([], CHECK_SCHEMA)
+            return empty if not include_silent else empty.withColumn("emit", F.lit(True))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

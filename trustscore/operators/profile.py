@@ -43,7 +43,22 @@ class ProfileOptions:
 
     blank_as_null: bool = False
     distinct: str = "exact"
-    approx_rsd: float = 0.01
+    sketch_lg_k: int = 16
+
+
+def sketch_key_sql(c: str, data_type: T.DataType) -> str:
+    """A value as HyperLogLog sketch input: equal keys exactly when the values are equal.
+
+    Strings get a one-character prefix, because the sketch skips empty input;
+    integers go in as they are; other types go in as a 64-bit hash of their
+    groupable form (nulls stay null and are not counted).
+    """
+    if isinstance(data_type, T.StringType):
+        return f"concat('|', {c})"
+    if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return f"CAST({c} AS BIGINT)"
+    value = groupable_sql(c, data_type)
+    return f"CASE WHEN {value} IS NOT NULL THEN xxhash64({value}) END"
 
 
 def profile_aggregate_sql(roles: list[ColumnRole], opts: ProfileOptions = ProfileOptions()) -> list[str]:
@@ -63,7 +78,11 @@ def profile_aggregate_sql(roles: list[ColumnRole], opts: ProfileOptions = Profil
         if opts.distinct == "exact":
             aggs.append(f"count(DISTINCT {value}) AS {stat_name(r, 'distinct')}")
         elif opts.distinct == "approx":
-            aggs.append(f"approx_count_distinct({value}, {sql_num(opts.approx_rsd)}) AS {stat_name(r, 'distinct')}")
+            key = sketch_key_sql(c, r.data_type)
+            if r.is_text and opts.blank_as_null:
+                key = f"(CASE WHEN {blank_sql(c)} THEN NULL ELSE {key} END)"
+            aggs.append(f"hll_sketch_estimate(hll_sketch_agg({key}, {int(opts.sketch_lg_k)})) "
+                        f"AS {stat_name(r, 'distinct')}")
         if r.is_numeric:
             v = nan_to_null_sql(c, r.data_type)
             fin = finite_sql(c, r.data_type)
@@ -83,42 +102,50 @@ def profile_aggregates(roles: list[ColumnRole], opts: ProfileOptions = ProfileOp
     return [F.expr(e) for e in profile_aggregate_sql(roles, opts)]
 
 
-def _profile_struct_sql(r: ColumnRole, table_name: str | None, opts: ProfileOptions) -> str:
-    total = "total_rows"
-    nulls = stat_name(r, "null")
-    distinct = stat_name(r, "distinct") if opts.distinct != "none" else sql_null("BIGINT")
+# Columns per projection when the wide aggregate is unfolded into one row per column;
+# keeps each generated method under the JVM's 64 KB limit at any table width.
+COLUMNS_PER_PROJECTION = 64
+
+
+def _raw_struct_sql(r: ColumnRole, opts: ProfileOptions) -> str:
+    """One column's raw statistics as SQL ``named_struct`` text; percentages are derived later, once."""
+    distinct = stat_name(r, "distinct") if opts.distinct != "none" else "NULL"
     if r.is_numeric:
-        mn, mx = stat_name(r, "min"), stat_name(r, "max")
-        mean = f"round({stat_name(r, 'mean')}, 4)"
-        std = f"round({stat_name(r, 'std')}, 4)"
+        mn, mx, mean, std = (stat_name(r, s) for s in ("min", "max", "mean", "std"))
         nonnull, finite = stat_name(r, "nonnull"), stat_name(r, "finite")
     else:
-        mn = mx = mean = std = sql_null("DOUBLE")
-        nonnull, finite = f"({total} - {nulls})", sql_null("BIGINT")
-    blank = stat_name(r, "blank") if r.is_text else sql_null("BIGINT")
+        mn = mx = mean = std = finite = "NULL"
+        nonnull = f"(total_rows - {stat_name(r, 'null')})"
     fields = [
-        ("table_name", sql_str(table_name)),
-        ("column_name", sql_str(r.name)),
-        ("ordinal", str(r.ordinal)),
-        ("data_type", sql_str(r.data_type.simpleString())),
-        ("total_rows", total),
-        ("null_count", f"CAST({nulls} AS BIGINT)"),
-        ("null_pct", pct_sql(nulls, total)),
-        ("distinct_count", f"CAST({distinct} AS BIGINT)"),
-        ("uniqueness_pct", pct_sql(distinct, total) if opts.distinct != "none" else sql_null("DOUBLE")),
-        ("min_value", mn), ("max_value", mx), ("mean_value", mean), ("std_value", std),
-        ("blank_count", f"CAST({blank} AS BIGINT)"),
-        ("non_null_count", f"CAST({nonnull} AS BIGINT)"),
-        ("finite_count", f"CAST({finite} AS BIGINT)"),
+        ("column_name", sql_str(r.name), "STRING"),
+        ("ordinal", str(r.ordinal), "INT"),
+        ("data_type", sql_str(r.data_type.simpleString()), "STRING"),
+        ("null_count", stat_name(r, "null"), "BIGINT"),
+        ("distinct_count", distinct, "BIGINT"),
+        ("min_value", mn, "DOUBLE"), ("max_value", mx, "DOUBLE"),
+        ("mean_raw", mean, "DOUBLE"), ("std_raw", std, "DOUBLE"),
+        ("blank_count", stat_name(r, "blank") if r.is_text else "NULL", "BIGINT"),
+        ("non_null_count", nonnull, "BIGINT"),
+        ("finite_count", finite, "BIGINT"),
     ]
-    return "named_struct(" + ", ".join(f"'{k}', {v}" for k, v in fields) + ")"
+    return "named_struct(" + ", ".join(f"'{k}', CAST({v} AS {t})" for k, v, t in fields) + ")"
 
 
 def profile_from_aggregate(agg_row: DataFrame, roles: list[ColumnRole], table_name: str | None,
                            opts: ProfileOptions = ProfileOptions()) -> DataFrame:
     """Reshape the one-row wide aggregate into one row per column."""
-    structs = ", ".join(_profile_struct_sql(r, table_name, opts) for r in roles)
-    return agg_row.selectExpr(f"inline(array({structs}))")
+    structs = [_raw_struct_sql(r, opts) for r in roles]
+    raw = None
+    for i in range(0, len(structs), COLUMNS_PER_PROJECTION):
+        chunk = ", ".join(structs[i:i + COLUMNS_PER_PROJECTION])
+        part = agg_row.selectExpr("CAST(total_rows AS BIGINT) AS total_rows", f"inline(array({chunk}))")
+        raw = part if raw is None else raw.unionByName(part)
+    uniq = pct_sql("distinct_count", "total_rows") if opts.distinct != "none" else sql_null("DOUBLE")
+    return raw.selectExpr(
+        f"{sql_str(table_name)} AS table_name", "column_name", "ordinal", "data_type", "total_rows",
+        "null_count", f"{pct_sql('null_count', 'total_rows')} AS null_pct", "distinct_count",
+        f"{uniq} AS uniqueness_pct", "min_value", "max_value", "round(mean_raw, 4) AS mean_value",
+        "round(std_raw, 4) AS std_value", "blank_count", "non_null_count", "finite_count")
 
 
 def table_profile(df: DataFrame, table_name: str | None = None,
@@ -131,6 +158,8 @@ def table_profile(df: DataFrame, table_name: str | None = None,
     """
     roles = column_roles(df.schema)
     agg = df.agg(*profile_aggregates(roles, opts))
+    if len(roles) > COLUMNS_PER_PROJECTION:
+        agg = agg.persist()
     return profile_from_aggregate(agg, roles, table_name, opts)
 
 
@@ -179,19 +208,20 @@ def stddev_stats(df: DataFrame) -> DataFrame:
     return prof.select("column_name", F.col("finite_count").alias("n"), "std_value")
 
 
-def approx_distinct_profile(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct-value estimates per column from HyperLogLog++ sketches.
+def approx_distinct_profile(df: DataFrame, lg_k: int = 16, exact_below: int = 1000) -> DataFrame:
+    """Distinct-value estimates per column from HyperLogLog sketches.
 
-    The sketch pass costs a fixed-size register array per column and task, with
-    no expansion of rows. Columns whose estimate falls below ``exact_below``
-    are recounted exactly in a second pass that reads only those columns; small
-    distinct sets make that pass cheap, and small counts come out exact.
+    Each column's sketch is a fixed-size binary buffer (``2^lg_k`` four-bit
+    registers, 32 KB at the default), merged map-side, so the pass costs the
+    same at any row count and expands no rows. At ``lg_k = 16`` the relative
+    standard error is about 0.4 %. Columns whose estimate falls below
+    ``exact_below`` are recounted exactly in a second pass that reads only those
+    columns; small distinct sets make that pass cheap, and small counts exact.
     """
     roles = column_roles(df.schema)
-    approx = df.agg(*profile_aggregates(roles, ProfileOptions(distinct="approx", approx_rsd=rsd))).persist()
+    approx = df.agg(*profile_aggregates(roles, ProfileOptions(distinct="approx", sketch_lg_k=lg_k))).persist()
     estimates = approx.select(*[F.col(stat_name(r, "distinct")) for r in roles]).first()
-    small = [r for r in roles if estimates[stat_name(r, "distinct")] < exact_below * (1 + 5 * rsd)]
-    large = [r for r in roles if r not in small]
+    small_names = {r.name for r in roles if estimates[stat_name(r, "distinct")] < exact_below * 1.05}
 
     def rows(agg: DataFrame, rs: list[ColumnRole]) -> DataFrame:
         total = F.col("total_rows")
@@ -207,13 +237,13 @@ def approx_distinct_profile(df: DataFrame, rsd: float = 0.01, exact_below: int =
         ])))
 
     parts = []
+    large = [r for r in roles if r.name not in small_names]
     if large:
         parts.append(rows(approx, large))
-    if small:
-        exact = df.select(*[col_ref(r.name) for r in small]).agg(
-            *profile_aggregates([r for r in column_roles(df.select(*[col_ref(r.name) for r in small]).schema)],
-                                ProfileOptions(distinct="exact")))
-        renumbered = column_roles(df.select(*[col_ref(r.name) for r in small]).schema)
+    if small_names:
+        narrow = df.select(*[col_ref(r.name) for r in roles if r.name in small_names])
+        renumbered = column_roles(narrow.schema)
+        exact = narrow.agg(*profile_aggregates(renumbered, ProfileOptions(distinct="exact")))
         parts.append(rows(exact, renumbered))
     out = parts[0]
     for p in parts[1:]:

@@ -141,18 +141,14 @@ def ship_before_order_check(spark: SparkSession, source_dir: str) -> DataFrame:
     A left join keeps every line item in the denominator; only matched items
     can be bad. Both sides are shuffled on the order key once.
     """
-    from trustscore.functions import pct_sql, score_sql, severity_sql
-    from trustscore.operators.checks import check_struct_sql
+    from trustscore.operators.checks import check_rows, raw_check_struct
     li = _t(spark, source_dir, "lineitem").select("l_orderkey", "l_shipdate")
     od = _t(spark, source_dir, "orders").select("o_orderkey", "o_orderdate")
     joined = li.join(od, li["l_orderkey"] == od["o_orderkey"], "left")
     agg = joined.agg(F.count(F.lit(1)).alias("total_rows"),
                      F.count_if(F.col("l_shipdate") < F.col("o_orderdate")).alias("bad"))
-    pct = pct_sql("bad", "total_rows")
-    s = check_struct_sql(None, "date_order", "l_shipdate → o_orderdate", bad_count="bad", bad_pct=pct,
-                         passed="bad = 0", sev=severity_sql(pct), score=score_sql(pct), emit="true",
-                         total_rows="total_rows")
-    return agg.selectExpr(f"inline(array({s}))").select(
+    s = raw_check_struct("date_order", "l_shipdate → o_orderdate", bad_count="bad")
+    return check_rows(agg, [s], None).select(
         "check_type", "total_rows", "bad_count", "bad_pct", "passed", "severity", "score")
 
 
