@@ -124,7 +124,7 @@ def derive_verdicts(raw: DataFrame, table_name: str | None, cfg: QualityConfig =
     step1 = raw.selectExpr(
         "*",
         f"{_case({r: sql_str(d) for r, d in RULE_DIMENSION.items()}, 'NULL')} AS check_type",
-        f"CASE WHEN rule = 'id_uniqueness' THEN round(100.0D - {uniq}, 2) ELSE {pct} END AS bad_pct",
+        f"CASE WHEN rule = 'id_uniqueness' AND {total} > 0 THEN round(100.0D - {uniq}, 2) ELSE {pct} END AS bad_pct",
         f"CASE WHEN rule = 'id_uniqueness' THEN {uniq} END AS uniqueness_pct",
     )
     passed = _case({

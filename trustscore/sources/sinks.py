@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 CSV_DATE_FORMAT = "yyyy-MM-dd"
+NULL_TOKEN = "\\N"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -38,8 +39,10 @@ def work_path(spark: SparkSession, name: str) -> str:
 def csv_options() -> dict[str, str]:
     """Options that make a headed CSV read back to the same rows.
 
-    Spaces are kept, null is written as nothing and an empty string as "",
-    timestamps keep their microseconds and every quote is escaped by doubling.
+    Spaces are kept, null is written as ``\\N`` (the usual bulk-export token;
+    Spark's reader cannot tell an empty cell from a quoted empty one) and an
+    empty string as "", timestamps keep their microseconds and every quote is
+    escaped by doubling. A text value that is exactly ``\\N`` reads back as null.
     """
     return {
         "header": "true",
@@ -47,7 +50,7 @@ def csv_options() -> dict[str, str]:
         "escape": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "nullValue": "",
+        "nullValue": NULL_TOKEN,
         "emptyValue": '""',
         "timestampFormat": CSV_TIMESTAMP_FORMAT,
         "timestampNTZFormat": CSV_TIMESTAMP_FORMAT,
@@ -65,8 +68,13 @@ def export_csv(df: DataFrame, path: str, overwrite: bool = False) -> None:
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a folder written by ``export_csv`` back with the original schema."""
-    return spark.read.schema(schema).options(**csv_options()).csv(path)
+    """Read a folder written by ``export_csv`` back with the original schema.
+
+    On reading, a quoted empty cell is already an empty string and an unquoted
+    one is null, so the writer's ``emptyValue`` is left out.
+    """
+    opts = {k: v for k, v in csv_options().items() if k != "emptyValue"}
+    return spark.read.schema(schema).options(**opts).csv(path)
 
 
 def save_check_rows(checks: DataFrame, store: str) -> None:
