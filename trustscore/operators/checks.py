@@ -1,8 +1,9 @@
-"""Quality checks in eight dimensions, computed in at most three passes.
+"""Quality checks in eight dimensions, computed in a few passes.
 
 1. A wide aggregate over the table: null, blank, negative, out-of-range,
-   stale, future, ISO-text and end-before-start counts, min/max/mean/sigma and
-   exact distinct counts, for every column the checks look at.
+   stale, future, ISO-text and end-before-start counts, min/max/mean/sigma,
+   for every column the checks look at; beside it, one aggregate of only the
+   exact distinct counts of id and text columns.
 2. One more aggregate over only the columns that need pass-1 results:
    counts beyond the outlier fences, and distinct upper-cased values of
    low-cardinality text columns.
@@ -195,6 +196,7 @@ class TableChecks:
         self.roles = roles or column_roles(df.schema, cfg.declared_numeric)
         self._pass1: DataFrame | None = None
         self._pass1_row = None
+        self._distinct: dict[str, int] | None = None
 
     # -- candidates ------------------------------------------------------------------------------
     def _has(self, *rules: str) -> bool:
@@ -223,8 +225,6 @@ class TableChecks:
                     missing = f"({missing} OR {blank_sql(c)})"
             if self._has("null_rate", "dead_column"):
                 aggs.append(f"count_if({missing}) AS {_name(r, 'null')}")
-            if (self._has("id_uniqueness") and r.is_id) or (self._has("case_variants") and r.is_text):
-                aggs.append(f"count(DISTINCT {groupable_sql(c, dt)}) AS {_name(r, 'distinct')}")
             if r.is_numeric:
                 v = nan_to_null_sql(c, dt)
                 if self._has("negative_values", "age_range"):
@@ -262,6 +262,27 @@ class TableChecks:
             aggs.append(f"count_if({ed} < {sd}) AS order_bad")
         return aggs
 
+    def _distinct_columns(self) -> list[ColumnRole]:
+        return [r for r in self.roles
+                if (self._has("id_uniqueness") and r.is_id) or (self._has("case_variants") and r.is_text)]
+
+    def distinct_counts(self) -> dict[str, int]:
+        """Exact distinct non-null values of the id and text columns, from one distinct-only aggregate.
+
+        Kept apart from the wide aggregate: Spark expands each row once per
+        distinct count, and other aggregates in the same ``agg`` would ride
+        along through that expansion. The result is one number per column.
+        """
+        if self._distinct is None:
+            cols = self._distinct_columns()
+            if not cols:
+                self._distinct = {}
+            else:
+                row = self.df.agg(*[F.expr(f"count(DISTINCT {groupable_sql(q(r.name), r.data_type)})")
+                                    .alias(_name(r, "distinct")) for r in cols]).first()
+                self._distinct = {r.name: int(row[_name(r, "distinct")]) for r in cols}
+        return self._distinct
+
     def pass1(self) -> DataFrame:
         """The one-row wide aggregate, cached: later passes and the check rows reuse it."""
         if self._pass1 is None:
@@ -284,7 +305,7 @@ class TableChecks:
                 out.append(raw_check_struct("blank_values", r.name,
                                             bad_count=_name(r, "blank") if r.is_text else "0"))
             if self._has("id_uniqueness") and r.is_id:
-                distinct = _name(r, "distinct")
+                distinct = str(self.distinct_counts()[r.name])
                 out.append(raw_check_struct("id_uniqueness", r.name, bad_count=f"total_rows - {distinct}",
                                             distinct_count=distinct))
             if self._has("negative_values") and r.is_signed_measure:
@@ -327,10 +348,10 @@ class TableChecks:
     def _case_candidates(self) -> list[ColumnRole]:
         if not self._has("case_variants"):
             return []
-        row = self.pass1_row()
+        counts = self.distinct_counts()
         cfg = self.cfg
         return [r for r in self.roles if r.is_text
-                and cfg.case_min_distinct <= row[_name(r, "distinct")] <= cfg.case_max_distinct]
+                and cfg.case_min_distinct <= counts[r.name] <= cfg.case_max_distinct]
 
     def pass2(self) -> DataFrame | None:
         """Outlier counts and upper-cased distinct counts, reading only the columns involved."""
@@ -353,7 +374,6 @@ class TableChecks:
     def pass2_structs(self) -> list[str]:
         fences = self._outlier_fences()
         case = self._case_candidates()
-        row = self.pass1_row() if case else None
         out = []
         for r in self.roles:
             if r.name in fences:
@@ -361,7 +381,7 @@ class TableChecks:
                 out.append(raw_check_struct("outliers", r.name, bad_count=_name(r, "outl"),
                                             mean_value=sql_num(m), std_value=sql_num(s)))
         for r in case:
-            d = int(row[_name(r, "distinct")])
+            d = self.distinct_counts()[r.name]
             out.append(raw_check_struct("case_variants", r.name, bad_count=f"{d} - {_name(r, 'udistinct')}",
                                         distinct_count=str(d)))
         return out

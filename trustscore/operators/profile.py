@@ -1,11 +1,12 @@
-"""Column profiles in one pass over a table.
+"""Column profiles in two aggregates over a table: statistics, and exact distinct counts.
 
 All per-column statistics are aggregate expressions of a single ``agg``: one
 scan, partial aggregation on every executor, one row out. The row is then
-reshaped into one row per column with ``inline(array(struct(...)))``. The
-exact distinct counts ride in the same aggregate; Spark evaluates them by
-expanding each row once per distinct column and pre-aggregating map-side, so
-the shuffle carries at most one row per distinct value and map task.
+reshaped into one row per column with ``inline(array(struct(...)))``. Exact
+distinct counts come from a second aggregate of their own: Spark evaluates
+them by expanding each row once per counted column and pre-aggregating
+map-side, so that shuffle carries at most one row per distinct value and map
+task, and no other statistic rides along through the expansion.
 """
 
 from __future__ import annotations
@@ -75,9 +76,7 @@ def profile_aggregate_sql(roles: list[ColumnRole], opts: ProfileOptions = Profil
         value = groupable_sql(c, r.data_type)
         if r.is_text and opts.blank_as_null:
             value = f"(CASE WHEN {blank_sql(c)} THEN NULL ELSE {c} END)"
-        if opts.distinct == "exact":
-            aggs.append(f"count(DISTINCT {value}) AS {stat_name(r, 'distinct')}")
-        elif opts.distinct == "approx":
+        if opts.distinct == "approx":
             key = sketch_key_sql(c, r.data_type)
             if r.is_text and opts.blank_as_null:
                 key = f"(CASE WHEN {blank_sql(c)} THEN NULL ELSE {key} END)"
@@ -97,6 +96,32 @@ def profile_aggregate_sql(roles: list[ColumnRole], opts: ProfileOptions = Profil
     return aggs
 
 
+def distinct_value_sql(r: ColumnRole, opts: ProfileOptions = ProfileOptions()) -> str:
+    """The value whose distinct non-null count the profile reports (NaN and, optionally, blanks as null)."""
+    c = q(r.name)
+    if r.is_text and opts.blank_as_null:
+        return f"(CASE WHEN {blank_sql(c)} THEN NULL ELSE {c} END)"
+    return groupable_sql(c, r.data_type)
+
+
+def distinct_aggregate_sql(roles: list[ColumnRole], opts: ProfileOptions = ProfileOptions()) -> list[str]:
+    """Exact distinct counts only, one alias per column.
+
+    Kept in an aggregate of their own: Spark evaluates several distinct counts
+    by expanding each row once per counted column, and every other aggregate
+    in the same ``agg`` would ride along through that expansion and its shuffle.
+    """
+    return [f"count(DISTINCT {distinct_value_sql(r, opts)}) AS {stat_name(r, 'distinct')}" for r in roles]
+
+
+def distinct_rows(df: DataFrame, roles: list[ColumnRole], opts: ProfileOptions = ProfileOptions()) -> DataFrame:
+    """One row per column: ``ordinal`` and its exact ``distinct_count``, from one distinct-only aggregate."""
+    agg = df.agg(*[F.expr(e) for e in distinct_aggregate_sql(roles, opts)])
+    structs = ", ".join(f"named_struct('ordinal', {r.ordinal}, 'distinct_count', CAST({stat_name(r, 'distinct')} "
+                        f"AS BIGINT))" for r in roles)
+    return agg.selectExpr(f"inline(array({structs}))")
+
+
 def profile_aggregates(roles: list[ColumnRole], opts: ProfileOptions = ProfileOptions()) -> list[Column]:
     """Aggregate columns of the column profile, one alias per statistic."""
     return [F.expr(e) for e in profile_aggregate_sql(roles, opts)]
@@ -109,7 +134,7 @@ COLUMNS_PER_PROJECTION = 64
 
 def _raw_struct_sql(r: ColumnRole, opts: ProfileOptions) -> str:
     """One column's raw statistics as SQL ``named_struct`` text; percentages are derived later, once."""
-    distinct = stat_name(r, "distinct") if opts.distinct != "none" else "NULL"
+    distinct = stat_name(r, "distinct") if opts.distinct == "approx" else "NULL"
     if r.is_numeric:
         mn, mx, mean, std = (stat_name(r, s) for s in ("min", "max", "mean", "std"))
         nonnull, finite = stat_name(r, "nonnull"), stat_name(r, "finite")
@@ -132,14 +157,21 @@ def _raw_struct_sql(r: ColumnRole, opts: ProfileOptions) -> str:
 
 
 def profile_from_aggregate(agg_row: DataFrame, roles: list[ColumnRole], table_name: str | None,
-                           opts: ProfileOptions = ProfileOptions()) -> DataFrame:
-    """Reshape the one-row wide aggregate into one row per column."""
+                           opts: ProfileOptions = ProfileOptions(), distinct: DataFrame | None = None) -> DataFrame:
+    """Reshape the one-row wide aggregate into one row per column.
+
+    ``distinct`` (one row per column: ordinal, distinct_count) supplies exact
+    distinct counts; it has as many rows as the table has columns, so it is
+    broadcast to the reshaped rows.
+    """
     structs = [_raw_struct_sql(r, opts) for r in roles]
     raw = None
     for i in range(0, len(structs), COLUMNS_PER_PROJECTION):
         chunk = ", ".join(structs[i:i + COLUMNS_PER_PROJECTION])
         part = agg_row.selectExpr("CAST(total_rows AS BIGINT) AS total_rows", f"inline(array({chunk}))")
         raw = part if raw is None else raw.unionByName(part)
+    if distinct is not None:
+        raw = raw.drop("distinct_count").join(F.broadcast(distinct), "ordinal", "left")
     uniq = pct_sql("distinct_count", "total_rows") if opts.distinct != "none" else sql_null("DOUBLE")
     return raw.selectExpr(
         f"{sql_str(table_name)} AS table_name", "column_name", "ordinal", "data_type", "total_rows",
@@ -160,7 +192,8 @@ def table_profile(df: DataFrame, table_name: str | None = None,
     agg = df.agg(*profile_aggregates(roles, opts))
     if len(roles) > COLUMNS_PER_PROJECTION:
         agg = agg.persist()
-    return profile_from_aggregate(agg, roles, table_name, opts)
+    distinct = distinct_rows(df, roles, opts) if opts.distinct == "exact" and roles else None
+    return profile_from_aggregate(agg, roles, table_name, opts, distinct)
 
 
 def profile_tables(tables: dict[str, DataFrame], opts: ProfileOptions = ProfileOptions()) -> DataFrame:
@@ -243,7 +276,10 @@ def approx_distinct_profile(df: DataFrame, lg_k: int = 16, exact_below: int = 10
     if small_names:
         narrow = df.select(*[col_ref(r.name) for r in roles if r.name in small_names])
         renumbered = column_roles(narrow.schema)
-        exact = narrow.agg(*profile_aggregates(renumbered, ProfileOptions(distinct="exact")))
+        exact = narrow.agg(F.count(F.lit(1)).alias("total_rows"),
+                           *[F.expr(e) for e in distinct_aggregate_sql(renumbered)],
+                           *[F.count_if(F.expr(missing_sql(q(r.name), r.data_type))).alias(stat_name(r, "null"))
+                             for r in renumbered])
         parts.append(rows(exact, renumbered))
     out = parts[0]
     for p in parts[1:]:
