@@ -190,3 +190,21 @@ def test_column_roles_use_whole_tokens(spark):
     assert r["payer_id"].is_id and not r["paid"].is_id
     assert not r["page_id"].is_age and r["age"].is_age and r["age"].is_signed_measure
     assert r["contract_end_date"].is_end and r["created_at"].is_date
+
+
+def test_logged_queries_keep_rows_and_errors_apart(spark, scratch):
+    from trustscore.operators.sqlguard import run_logged_queries
+    t = spark.createDataFrame([(1, "a"), (2, "b"), (3, "x1")], "id long, s string")
+    log = spark.createDataFrame([
+        (1, "SELECT id FROM t ORDER BY id", 2), (2, "SELECT CAST(s AS INT) AS n FROM t", 5),
+        (3, "SELECT missing FROM t", 5), (4, "DROP TABLE t", 5), (5, "SELECT id FROM t ORDER BY id", 2),
+    ], "query_id long, sql_text string, max_rows long")
+    got = run_logged_queries(spark, log, {"t": t}, f"{scratch}/logged").collect()
+    by_query = {}
+    for r in got:
+        by_query.setdefault(r["query_id"], []).append(r)
+    assert sorted(r["row_json"] for r in by_query[1]) == ['{"id":1}', '{"id":2}']
+    assert sorted(r["row_no"] for r in by_query[5]) == [1, 2]
+    assert [r["status"] for r in by_query[2]] == ["error"] and by_query[2][0]["error"]
+    assert [r["status"] for r in by_query[3]] == ["error"]
+    assert [r["status"] for r in by_query[4]] == ["refused"]
