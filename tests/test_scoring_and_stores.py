@@ -208,3 +208,32 @@ def test_logged_queries_keep_rows_and_errors_apart(spark, scratch):
     assert [r["status"] for r in by_query[2]] == ["error"] and by_query[2][0]["error"]
     assert [r["status"] for r in by_query[3]] == ["error"]
     assert [r["status"] for r in by_query[4]] == ["refused"]
+
+
+def test_leading_empty_cells_keep_their_place(spark):
+    lines = upload(spark, {"f.csv": [b"a,b,c", b",x,y", b",,z", b'"",",",'] })
+    cells = {(r["line_no"], r["position"]): r["value"] for r in uploads.csv_cells(uploads.decoded_lines(lines)).collect()}
+    assert [cells[(2, p)] for p in (1, 2, 3)] == [None, "x", "y"]
+    assert [cells[(3, p)] for p in (1, 2, 3)] == [None, None, "z"]
+    assert [cells[(4, p)] for p in (1, 2, 3)] == [None, ",", None]
+
+
+def test_csv_folder_files_become_typed_tables(spark, scratch):
+    from trustscore.sources.csv_files import read_csv_folder
+    folder = f"{scratch}/csv"
+    # Made-up CSV files for the test: one UTF-8 with a byte-order mark and a name clash, one Latin-1.
+    files = {"Customer Export (3).csv": b"\xef\xbb\xbfCustomer ID,E-mail,e mail,Age\n1,a@x,A,25.0\n2,N/A,,NaN\n",
+             "k\xf6ln.csv".encode().decode(): b"City,n\nK\xf6ln,1\nZ\xfcrich,2\n"}
+    import os
+    os.makedirs(folder)
+    for name, body in files.items():
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(body)
+    tables = read_csv_folder(spark, folder)
+    assert set(tables) == {"customer_export__3_", "köln"}
+    cust = tables["customer_export__3_"]
+    assert cust.columns == ["customer_id", "e_mail", "e_mail_2", "age"]
+    assert dict(cust.dtypes) == {"customer_id": "bigint", "e_mail": "string", "e_mail_2": "string", "age": "double"}
+    assert [tuple(r) for r in cust.orderBy("customer_id").collect()] == [(1, "a@x", "A", 25.0), (2, None, None, None)]
+    city = tables["köln"]
+    assert sorted(r["city"] for r in city.collect()) == ["Köln", "Zürich"]

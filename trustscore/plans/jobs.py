@@ -466,6 +466,15 @@ def materialize_uploads(spark: SparkSession, source_dir: str, out: str | None =
     return uploads.materialize_uploads(spark, _lines(spark, source_dir), f"{out}/_staging", f"{out}/tables")
 
 
+def profile_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Column profile of every CSV file of a folder, each file read as its own typed table."""
+    from trustscore.sources.csv_files import read_csv_folder
+    tabs = read_csv_folder(spark, folder)
+    prof = profile.profile_tables(tabs)
+    return prof.select("table_name", "column_name", "ordinal", "data_type", "total_rows", "null_count", "null_pct",
+                       "distinct_count", "min_value", "max_value", "mean_value")
+
+
 # -- SQL ------------------------------------------------------------------------------------------
 
 def sql_guard(spark: SparkSession, source_dir: str) -> DataFrame:
