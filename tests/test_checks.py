@@ -196,3 +196,13 @@ def test_repartitioning_changes_nothing(spark):
     a = sorted(map(tuple, TableChecks(df, "t").results().collect()), key=str)
     b = sorted(map(tuple, TableChecks(df.repartition(7), "t").results().collect()), key=str)
     assert a == b
+
+
+def test_prehashed_duplicate_check_is_exact(spark):
+    long_text = "word " * 5000
+    rows = [(long_text,), (long_text,), (long_text + "x",), (None,), (None,), ("a",), ("b",), ("b",), ("b",)]
+    df = spark.createDataFrame(rows, "text string")
+    plain = checks(df, ("duplicate_rows",))[("duplicate_rows", None)]
+    hashed = checks(df, ("duplicate_rows",), QualityConfig(duplicate_prehash=True))[("duplicate_rows", None)]
+    assert plain == hashed
+    assert hashed["duplicate_groups"] == 3 and hashed["bad_count"] == 4 and hashed["total_rows"] == 9

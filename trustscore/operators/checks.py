@@ -388,7 +388,7 @@ class TableChecks:
 
     # -- pass 3 ----------------------------------------------------------------------------------
     def duplicate_aggregate(self) -> DataFrame:
-        return duplicate_summary(self.df)
+        return duplicate_summary(self.df, self.cfg.duplicate_prehash)
 
     def duplicate_structs(self) -> list[str]:
         return [raw_check_struct("duplicate_rows", None, bad_count="surplus_rows",
@@ -426,15 +426,31 @@ def _half_up(x: float, scale: int) -> float:
     return float(Decimal(repr(float(x))).quantize(Decimal(1).scaleb(-scale), rounding=ROUND_HALF_UP))
 
 
-def duplicate_summary(df: DataFrame) -> DataFrame:
+def duplicate_summary(df: DataFrame, prehash: bool = False) -> DataFrame:
     """One row: total rows, groups of identical rows, and surplus copies ``sum(n - 1)``.
 
     Rows are identical when every column is equal, nulls equal to nulls. The
     group-by pre-aggregates on each executor, so even a group holding a third
     of the table ships one partial count per map task.
+
+    With ``prehash`` (for long texts) rows are first grouped by a 64-bit hash
+    of all columns, which shuffles eight bytes per row instead of the row.
+    Only rows whose hash occurs more than once can be copies; they alone are
+    grouped again by their values, so the result stays exact: a hash collision
+    costs work, never a wrong count. The repeated hashes are broadcast only
+    when their number is checked to be small, else joined by shuffle.
     """
     keys = [groupable(col_ref(f.name), f.dataType).alias(f.name) for f in df.schema.fields]
-    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    if not prehash:
+        groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    else:
+        from trustscore.operators.joins import join_small
+        h = F.xxhash64(*keys).alias("_h")
+        by_hash = df.groupBy(h).agg(F.count(F.lit(1)).alias("n")).persist()
+        repeated = by_hash.filter(F.col("n") > 1).select("_h")
+        candidates = join_small(df.select(h, *keys), repeated, "_h", "left_semi").drop("_h")
+        exact = candidates.groupBy(*[col_ref(f.name) for f in df.schema.fields]).agg(F.count(F.lit(1)).alias("n"))
+        groups = by_hash.filter(F.col("n") == 1).select("n").unionByName(exact.select("n"))
     return groups.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_rows"),
         F.count_if(F.col("n") > 1).cast("long").alias("duplicate_groups"),

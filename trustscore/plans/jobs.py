@@ -67,7 +67,7 @@ def check_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_duplicate_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated document texts: the duplicate check on one projected column of a large table."""
     docs = _t(spark, source_dir, "documents").select("text")
-    return _checks(docs, ("duplicate_rows",)).select(
+    return _checks(docs, ("duplicate_rows",), QualityConfig(duplicate_prehash=True)).select(
         "total_rows", "duplicate_groups", "bad_count", "bad_pct", "passed", "severity", "score")
 
 
