@@ -23,3 +23,24 @@ def test_approx_distinct_within_five_percent_and_exact_when_small(spark, scale):
         else:
             assert abs(got - n) <= 0.05 * n, c
         assert approx[c]["null_count"] == nulls[c]
+
+
+def test_incremental_profile_is_idempotent_and_equals_full_profile(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from trustscore.streaming.profile_store import merged_profile, update_profile_store
+    df = src.read_table(spark, str(data_root() / "odd"), "payments")
+    month = F.date_format("received_at", "yyyy-MM")
+    store = f"{scratch}/profile"
+    first = [r[0] for r in df.select(month).distinct().orderBy(month).limit(1).collect()][0]
+    update_profile_store(df, month, store)
+    update_profile_store(df.filter(month == F.lit(first)), month, store)
+    got = {r["column_name"]: (r["total_rows"], r["null_count"], r["min_value"], r["max_value"], r["mean_value"])
+           for r in merged_profile(spark, store).collect()}
+    full = {r["column_name"]: (r["total_rows"], r["null_count"], r["min_value"], r["max_value"], r["mean_value"])
+            for r in profile.table_profile(df).collect()}
+    assert got.keys() == full.keys()
+    for c in full:
+        assert got[c][:4] == full[c][:4], c
+        if full[c][4] is not None:
+            assert abs(got[c][4] - full[c][4]) <= 1e-4 * max(1.0, abs(full[c][4])), c
