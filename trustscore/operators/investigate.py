@@ -125,7 +125,7 @@ def filter_rows(df: DataFrame, equals: dict[str, object] | None = None,
     if before is not None:
         c, day = before
         cond = cond & (parse_iso_date(col_ref(c)) < F.to_date(F.lit(day)))
-    return df.filter(F.coalesce(cond, F.lit(False)))
+    return df.filter(cond)
 
 
 def group_share(df: DataFrame, group: str, measure: str, top: int = 10) -> DataFrame:
