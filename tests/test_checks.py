@@ -206,3 +206,14 @@ def test_prehashed_duplicate_check_is_exact(spark):
     hashed = checks(df, ("duplicate_rows",), QualityConfig(duplicate_prehash=True))[("duplicate_rows", None)]
     assert plain == hashed
     assert hashed["duplicate_groups"] == 3 and hashed["bad_count"] == 4 and hashed["total_rows"] == 9
+
+
+def test_profile_from_check_passes_equals_table_profile(spark):
+    rows = [(i, None if i % 4 == 0 else f"s{i % 3}", float(i) if i % 5 else float("nan"), " " if i % 7 == 0 else "x")
+            for i in range(200)]
+    df = spark.createDataFrame(rows, "order_id long, status string, unit_price double, note string")
+    tc = TableChecks(df, "t", with_profile=True)
+    shared = sorted(map(tuple, tc.profile().select(*prof.PROFILE_COLUMNS).collect()), key=str)
+    alone = sorted(map(tuple, prof.table_profile(df, "t").select(*prof.PROFILE_COLUMNS).collect()), key=str)
+    assert shared == alone
+    assert len(tc.results().collect()) > 0

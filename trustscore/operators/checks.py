@@ -187,8 +187,12 @@ class TableChecks:
     """
 
     def __init__(self, df: DataFrame, table_name: str | None = None, cfg: QualityConfig = QualityConfig(),
-                 rules: tuple[str, ...] | None = None, roles: list[ColumnRole] | None = None):
+                 rules: tuple[str, ...] | None = None, roles: list[ColumnRole] | None = None,
+                 with_profile: bool = False):
         self.df = df
+        # The column profile rides in the same passes: its statistics join the wide
+        # aggregate and the distinct pass covers every column.
+        self.with_profile = with_profile and not cfg.blank_as_null
         self.table_name = table_name
         self.cfg = cfg
         self.rules = tuple(rules) if rules is not None else ALL_RULES + (
@@ -263,8 +267,8 @@ class TableChecks:
         return aggs
 
     def _distinct_columns(self) -> list[ColumnRole]:
-        return [r for r in self.roles
-                if (self._has("id_uniqueness") and r.is_id) or (self._has("case_variants") and r.is_text)]
+        return [r for r in self.roles if self.with_profile
+                or (self._has("id_uniqueness") and r.is_id) or (self._has("case_variants") and r.is_text)]
 
     def distinct_counts(self) -> dict[str, int]:
         """Exact distinct non-null values of the id and text columns, from one distinct-only aggregate.
@@ -283,12 +287,33 @@ class TableChecks:
                 self._distinct = {r.name: int(row[_name(r, "distinct")]) for r in cols}
         return self._distinct
 
+    def _all_aggregates(self) -> list[str]:
+        aggs = self.pass1_aggregates()
+        if self.with_profile:
+            from trustscore.operators.profile import ProfileOptions, profile_aggregate_sql
+            aggs = aggs + profile_aggregate_sql(self.roles, ProfileOptions(distinct="none"))
+        unique: dict[str, str] = {}
+        for e in aggs:
+            unique.setdefault(e.rsplit(" AS ", 1)[1], e)
+        return list(unique.values())
+
     def pass1(self) -> DataFrame:
         """The one-row wide aggregate, cached: later passes and the check rows reuse it."""
         if self._pass1 is None:
-            self._pass1 = self.df.agg(*[F.expr(e) for e in self.pass1_aggregates()]).persist()
+            self._pass1 = self.df.agg(*[F.expr(e) for e in self._all_aggregates()]).persist()
         return self._pass1
 
+    def profile(self) -> DataFrame:
+        """The column profile from the check passes (no scan of its own); needs ``with_profile``."""
+        from trustscore.operators.profile import ProfileOptions, profile_from_aggregate
+        if not self.with_profile:
+            raise ValueError("TableChecks was built without with_profile")
+        counts = self.distinct_counts()
+        spark = self.df.sparkSession
+        distinct = spark.createDataFrame([(r.ordinal, counts[r.name]) for r in self.roles],
+                                         "ordinal int, distinct_count bigint")
+        return profile_from_aggregate(self.pass1(), self.roles, self.table_name, ProfileOptions(), distinct)
+
     def pass1_row(self):
         if self._pass1_row is None:
             self._pass1_row = self.pass1().first()
