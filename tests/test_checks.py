@@ -217,3 +217,15 @@ def test_profile_from_check_passes_equals_table_profile(spark):
     alone = sorted(map(tuple, prof.table_profile(df, "t").select(*prof.PROFILE_COLUMNS).collect()), key=str)
     assert shared == alone
     assert len(tc.results().collect()) > 0
+
+
+def test_distinct_counts_on_a_wide_table_come_in_chunks(spark):
+    from trustscore.operators.profile import DISTINCT_PER_PASS
+    width = DISTINCT_PER_PASS * 2 + 3
+    rows = [tuple((i * (c + 1)) % (c + 2) for c in range(width)) for i in range(60)]
+    df = spark.createDataFrame(rows, ", ".join(f"c{c}_id long" for c in range(width)))
+    got = {r["column_name"]: r["distinct_count"] for r in prof.distinct_stats(df).collect()}
+    want = {f"c{c}_id": len({r[c] for r in rows}) for c in range(width)}
+    assert got == want
+    tc = TableChecks(df, "wide", rules=("id_uniqueness",))
+    assert tc.distinct_counts() == want

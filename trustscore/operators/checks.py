@@ -278,13 +278,12 @@ class TableChecks:
         along through that expansion. The result is one number per column.
         """
         if self._distinct is None:
-            cols = self._distinct_columns()
-            if not cols:
-                self._distinct = {}
-            else:
+            from trustscore.operators.profile import distinct_chunks
+            self._distinct = {}
+            for chunk in distinct_chunks(self._distinct_columns()):
                 row = self.df.agg(*[F.expr(f"count(DISTINCT {groupable_sql(q(r.name), r.data_type)})")
-                                    .alias(_name(r, "distinct")) for r in cols]).first()
-                self._distinct = {r.name: int(row[_name(r, "distinct")]) for r in cols}
+                                    .alias(_name(r, "distinct")) for r in chunk]).first()
+                self._distinct.update({r.name: int(row[_name(r, "distinct")]) for r in chunk})
         return self._distinct
 
     def _all_aggregates(self) -> list[str]:

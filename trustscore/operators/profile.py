@@ -114,12 +114,26 @@ def distinct_aggregate_sql(roles: list[ColumnRole], opts: ProfileOptions = Profi
     return [f"count(DISTINCT {distinct_value_sql(r, opts)}) AS {stat_name(r, 'distinct')}" for r in roles]
 
 
+# Columns per distinct-count aggregate. Spark expands each row once per distinct count and each
+# copy carries every counted column, so one aggregate over n columns costs n * n values per row;
+# chunks keep that to n * DISTINCT_PER_PASS, and each chunk reads only its own columns.
+DISTINCT_PER_PASS = 32
+
+
+def distinct_chunks(roles: list[ColumnRole]) -> list[list[ColumnRole]]:
+    return [roles[i:i + DISTINCT_PER_PASS] for i in range(0, len(roles), DISTINCT_PER_PASS)]
+
+
 def distinct_rows(df: DataFrame, roles: list[ColumnRole], opts: ProfileOptions = ProfileOptions()) -> DataFrame:
-    """One row per column: ``ordinal`` and its exact ``distinct_count``, from one distinct-only aggregate."""
-    agg = df.agg(*[F.expr(e) for e in distinct_aggregate_sql(roles, opts)])
-    structs = ", ".join(f"named_struct('ordinal', {r.ordinal}, 'distinct_count', CAST({stat_name(r, 'distinct')} "
-                        f"AS BIGINT))" for r in roles)
-    return agg.selectExpr(f"inline(array({structs}))")
+    """One row per column: ``ordinal`` and its exact ``distinct_count``, from distinct-only aggregates."""
+    out = None
+    for chunk in distinct_chunks(roles):
+        agg = df.agg(*[F.expr(e) for e in distinct_aggregate_sql(chunk, opts)])
+        structs = ", ".join(f"named_struct('ordinal', {r.ordinal}, 'distinct_count', "
+                            f"CAST({stat_name(r, 'distinct')} AS BIGINT))" for r in chunk)
+        part = agg.selectExpr(f"inline(array({structs}))")
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def profile_aggregates(roles: list[ColumnRole], opts: ProfileOptions = ProfileOptions()) -> list[Column]:
