@@ -19,14 +19,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trustscore.config import QualityConfig
 from trustscore.functions import (
     ISO_DATE_PREFIX, blank_sql, calendar_date_sql, col_ref, finite_sql, groupable, groupable_sql, missing_sql,
-    nan_to_null_sql, pct_sql, q, score_sql, severity_sql, sql_null, sql_num, sql_str,
+    nan_to_null_sql, pct_sql, q, score_sql, severity_sql, sql_num, sql_str,
 )
 from trustscore.operators.roles import ColumnRole, column_roles
 

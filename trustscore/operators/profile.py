@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trustscore.functions import (
-    blank_sql, col_ref, finite_sql, groupable, groupable_sql, missing_sql, nan_to_null_sql, pct_half_up, pct_sql, q,
-    sql_null, sql_num, sql_str,
+    blank_sql, col_ref, finite_sql, groupable_sql, missing_sql, nan_to_null_sql, pct_half_up, pct_sql, q,
+    sql_null, sql_str,
 )
 from trustscore.operators.roles import ColumnRole, column_roles
 

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trustscore.config import QualityConfig
-from trustscore.functions import col_ref, parse_iso_date, pct_half_up
+from trustscore.functions import parse_iso_date
 from trustscore.operators import history, investigate, profile, scoring
-from trustscore.operators.checks import TableChecks, duplicate_summary
+from trustscore.operators.checks import TableChecks
 from trustscore.operators.quarantine import quarantine, write_quarantine
 from trustscore.operators.roles import roles_table
 from trustscore.sources import sinks, tables as src, uploads
