@@ -237,3 +237,16 @@ def test_csv_folder_files_become_typed_tables(spark, scratch):
     assert [tuple(r) for r in cust.orderBy("customer_id").collect()] == [(1, "a@x", "A", 25.0), (2, None, None, None)]
     city = tables["köln"]
     assert sorted(r["city"] for r in city.collect()) == ["Köln", "Zürich"]
+
+
+def test_sources_open_folders_and_catalogs(spark, scratch):
+    from trustscore.sources import tables as src
+    folder = f"{scratch}/source"
+    spark.createDataFrame([(1, "a")], "id long, s string").write.parquet(f"{folder}/alpha.parquet")
+    spark.createDataFrame([], "x double").write.parquet(f"{folder}/Beta.parquet")
+    opened = src.open_folder(spark, folder)
+    assert sorted(opened) == ["Beta", "alpha"]
+    inventory = {r["table_name"]: (r["row_count"], r["column_count"]) for r in src.table_inventory(opened).collect()}
+    assert inventory == {"alpha": (1, 2), "beta": (0, 1)}
+    opened["alpha"].createOrReplaceTempView("alpha_view")
+    assert "alpha_view" in src.open_catalog(spark)

@@ -28,6 +28,30 @@ def read_tables(spark: SparkSession, source_dir: str, names: list[str]) -> dict[
     return {n: read_table(spark, source_dir, n) for n in names}
 
 
+def list_folder_tables(spark: SparkSession, source_dir: str) -> list[str]:
+    """Names of the Parquet tables of a folder: every ``<name>.parquet`` file or folder, sorted."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(source_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [st.getPath().getName() for st in fs.listStatus(root)]
+    return sorted(n[: -len(".parquet")] for n in names if n.endswith(".parquet"))
+
+
+def open_folder(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Every Parquet table of a folder, by name."""
+    return read_tables(spark, source_dir, list_folder_tables(spark, source_dir))
+
+
+def open_catalog(spark: SparkSession, database: str | None = None) -> dict[str, DataFrame]:
+    """Every table and view of a catalog database (the current one by default), by name."""
+    tables = spark.catalog.listTables(database) if database else spark.catalog.listTables()
+    out = {}
+    for t in tables:
+        qualified = t.name if t.isTemporary or not t.database else f"{t.database}.{t.name}"
+        out[t.name] = spark.table(qualified)
+    return out
+
+
 def table_inventory(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table: lower-case name, row count and number of top-level columns.
 
