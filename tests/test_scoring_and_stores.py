@@ -250,3 +250,21 @@ def test_sources_open_folders_and_catalogs(spark, scratch):
     assert inventory == {"alpha": (1, 2), "beta": (0, 1)}
     opened["alpha"].createOrReplaceTempView("alpha_view")
     assert "alpha_view" in src.open_catalog(spark)
+
+
+def test_interrupted_writes_stay_invisible(spark, scratch):
+    rows = [("r1", "t", 1, "completeness", "null_rate", "a", True, 80.0)]
+    checks = check_rows(spark, rows)
+    store = f"{scratch}/store"
+    sinks.save_check_rows(checks, store)
+    # A write stopped halfway leaves its files in a hidden staging folder.
+    check_rows(spark, [("r9", "t", 1, "completeness", "null_rate", "a", True, 1.0)]).write.parquet(
+        f"{store}/.spark-staging-stopped/table_name=t/run_id=r9")
+    assert [r["run_id"] for r in sinks.read_check_rows(spark, store, checks.schema).collect()] == ["r1"]
+    versions = f"{scratch}/versions"
+    sinks.write_version(checks.select("run_id"), versions, 1)
+    checks.select("run_id").write.mode("overwrite").parquet(f"{versions}/v=00000002")
+    import os
+    os.remove(f"{versions}/v=00000002/_SUCCESS")
+    version, current = sinks.latest_version(spark, versions)
+    assert version == 1 and current.count() == 1
