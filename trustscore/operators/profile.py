@@ -196,7 +196,7 @@ def profile_from_aggregate(agg_row: DataFrame, roles: list[ColumnRole], table_na
 
 def table_profile(df: DataFrame, table_name: str | None = None,
                   opts: ProfileOptions = ProfileOptions()) -> DataFrame:
-    """Full column profile: one row per column, one scan of the table.
+    """Full column profile: one row per column, from a statistics scan and a distinct-count scan.
 
     Columns: table_name, column_name, ordinal, data_type, total_rows, null_count,
     null_pct, distinct_count, uniqueness_pct, min_value, max_value, mean_value,

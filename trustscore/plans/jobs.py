@@ -514,7 +514,7 @@ def incremental_profile_merge(spark: SparkSession, source_dir: str, store: str |
 # -- whole runs -----------------------------------------------------------------------------------
 
 def run_all_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every quality check on the payments table, in three passes over it."""
+    """Every quality check on the payments table, in four passes over it."""
     from trustscore.plans.pipeline import check_table
     return check_table(_t(spark, source_dir, "payments"), "payments")
 
