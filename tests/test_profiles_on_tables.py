@@ -44,3 +44,14 @@ def test_incremental_profile_is_idempotent_and_equals_full_profile(spark, scratc
         assert got[c][:4] == full[c][:4], c
         if full[c][4] is not None:
             assert abs(got[c][4] - full[c][4]) <= 1e-4 * max(1.0, abs(full[c][4])), c
+
+
+def test_column_roles_on_the_business_tables(spark):
+    from trustscore.plans import jobs
+    roles = {(r["table_name"], r["column_name"]): r for r in jobs.column_roles(spark, str(data_root() / "sf0.001")).collect()}
+    assert not roles[("shop_orders", "status")]["is_date"] and not roles[("payments", "category")]["is_date"]
+    assert roles[("shoppers", "lifetime_value")]["is_date"] and roles[("payments", "payer_id")]["is_id"]
+    assert roles[("staff", "contract_start_date")]["is_start"] and roles[("staff", "contract_end_date")]["is_end"]
+    assert roles[("staff", "age")]["is_age"] and roles[("staff", "salary")]["is_signed_measure"]
+    assert not roles[("shoppers", "age")]["is_age"]
+    assert roles[("payments", "received_at")]["is_date"] and not roles[("payments", "amount")]["is_date"]
