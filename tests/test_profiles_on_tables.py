@@ -55,3 +55,26 @@ def test_column_roles_on_the_business_tables(spark):
     assert roles[("staff", "age")]["is_age"] and roles[("staff", "salary")]["is_signed_measure"]
     assert not roles[("shoppers", "age")]["is_age"]
     assert roles[("payments", "received_at")]["is_date"] and not roles[("payments", "amount")]["is_date"]
+
+
+def test_describe_schema_matches_each_table(spark):
+    from trustscore.plans import jobs
+    source = str(data_root() / "sf0.001")
+    rows = jobs.describe_schema(spark, source).collect()
+    by_table: dict[str, list] = {}
+    for r in rows:
+        by_table.setdefault(r["table_name"], []).append(r)
+    assert sorted(by_table) == sorted(jobs.PROJECT_TABLES)
+    allowed = {"bigint", "double", "string", "boolean", "date", "timestamp_ntz", "binary"}
+    for name, cols in by_table.items():
+        df = src.read_table(spark, source, name)
+        cols.sort(key=lambda r: r["ordinal"])
+        assert [c["column_name"] for c in cols] == df.columns
+        assert [c["ordinal"] for c in cols] == list(range(1, len(df.columns) + 1))
+        assert [c["data_type"] for c in cols] == [t for _, t in df.dtypes]
+        assert [c["nullable"] for c in cols] == [f.nullable for f in df.schema.fields]
+        for c in cols:
+            assert c["data_type"] in allowed
+            assert c["is_numeric"] == (c["data_type"] in ("bigint", "double"))
+            assert c["is_text"] == (c["data_type"] == "string")
+            assert c["is_temporal"] == (c["data_type"] in ("date", "timestamp_ntz"))
