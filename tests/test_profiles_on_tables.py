@@ -78,3 +78,30 @@ def test_describe_schema_matches_each_table(spark):
             assert c["is_numeric"] == (c["data_type"] in ("bigint", "double"))
             assert c["is_text"] == (c["data_type"] == "string")
             assert c["is_temporal"] == (c["data_type"] in ("date", "timestamp_ntz"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sql_guard_on_the_query_log(spark, scale):
+    import re
+
+    from trustscore.operators.sqlguard import guard_queries
+    log = src.read_table(spark, str(data_root() / scale), "query_log")
+    texts = {r["query_id"]: (r["sql_text"], r["max_rows"]) for r in log.collect()}
+    verdicts = {r["query_id"]: (r["accepted"], r["row_limit"]) for r in guard_queries(spark, log).collect()}
+    assert set(verdicts) == set(texts)
+
+    def first_word(sql):
+        body = re.sub(r"--[^\n]*|/\*.*?\*/", " ", sql or "", flags=re.S).strip().lstrip("(").strip()
+        return body.split(None, 1)[0].upper() if body else ""
+
+    writes = {"DROP", "DELETE", "UPDATE", "INSERT", "CREATE", "ALTER", "MERGE", "TRUNCATE"}
+    for qid, (accepted, limit) in verdicts.items():
+        sql, max_rows = texts[qid]
+        word = first_word(sql)
+        if word in writes or not word:
+            assert not accepted, sql
+        if accepted:
+            assert word in {"SELECT", "WITH", "VALUES", "TABLE", "FROM"}, sql
+            assert limit == (max_rows if max_rows is not None and max_rows >= 1 else 100)
+        else:
+            assert limit is None
