@@ -56,7 +56,7 @@ def test_encoding_and_decoding_equal_the_library(odd_docs, no_docs, tokenizer):
 
 def test_cuts_never_separate_a_token(tokenizer):
     encoder = bpe.load(tokenizer)
-    assert len(encoder.cut("qxzjthe")) > 1
+    assert len(encoder.cut("qxzjthe")) > 1 and "".join(encoder.cut("qxzjthe ")) == "qxzjthe "
     assert all(len(encoder.cut(t.removesuffix(encoder.end))) == 1 for t in encoder.vocab)
 
 

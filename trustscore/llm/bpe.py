@@ -7,9 +7,9 @@ certain. Words are cut at these places, the fragments are encoded on their own
 (most repeat, so their ids are remembered), and the ids are concatenated. The
 result equals that of encoding the whole text at once.
 
-The tokenizer file is a ``tokenizers`` JSON file of a BPE model whose
-pre-tokenizer never keeps white space (so words can be encoded one by one) and
-which has no post-processing. It must be readable under the same path on every
+The tokenizer file is a ``tokenizers`` JSON file of a byte-level BPE model that
+lower-cases, splits by one pattern that never keeps white space (so words can be
+encoded one by one) and has no post-processing. It must be readable under the same path on every
 executor.
 
 Null and empty texts encode to no ids and decode to an empty text. Special
@@ -18,23 +18,25 @@ tokens written out in a text become their ids, as in the library.
 
 from __future__ import annotations
 
-import itertools
 import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trustscore.llm.words import WordMemory
+from trustscore.llm.words import WordMemory, pack
 
 
 class ForcedBoundaryBpe:
     """Encodes single words; build one per Python worker with ``load``."""
 
     def __init__(self, path: str):
+        import regex
         from tokenizers import Tokenizer, models
 
         with open(path, encoding="utf-8") as f:
@@ -43,45 +45,50 @@ class ForcedBoundaryBpe:
         vocab, merges = model["vocab"], [tuple(m) for m in model["merges"]]
         self.end = model["end_of_word_suffix"] or ""
         self.vocab = vocab
-        self.tokens = {i: t for t, i in vocab.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens |= {i: t for t, i in self.special.items()}
+        by_id = {i: t for t, i in (vocab | self.special).items()}
+        self.tokens = pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.string())
         self._special_re = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        bare = (t.removesuffix(self.end) for t in vocab)
-        self.inner_pairs = {t[i:i + 2] for t in bare for i in range(len(t) - 1)}
+        bare = (t.removesuffix(self.end) + " " * t.endswith(self.end) for t in vocab)
+        self.inner_pairs = {pair for t in bare for pair in zip(t, t[1:])}
         whole = Tokenizer.from_file(path)
         self._normalizer, self._splitter = whole.normalizer, whole.pre_tokenizer
+        steps = spec["pre_tokenizer"]["pretokenizers"]
+        self._piece = regex.compile(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split"))
         self._inner = models.BPE(vocab, merges)
         self._last = models.BPE(vocab, merges, end_of_word_suffix=self.end)
-        self._fragments = WordMemory(self._encode_fragment)
+        self._fragments = WordMemory(self._encode_fragment, 60_000)
         self.words = WordMemory(self.encode_word)
 
     def cut(self, piece: str) -> list[str]:
         """The piece cut wherever two bytes never meet inside a token."""
-        at = [i + 1 for i in range(len(piece) - 1) if piece[i:i + 2] not in self.inner_pairs]
-        return [piece[a:b] for a, b in zip([0, *at], [*at, len(piece)])]
-
-    def _encode_fragment(self, fragment: str) -> tuple[int, ...]:
+        out, start = [], 0
+        for i, pair in enumerate(zip(piece, piece[1:]), 1):
+            if pair not in self.inner_pairs:
+                out.append(piece[start:i])
+                start = i
+        return [*out, piece[start:]]
+
+    def _encode_fragment(self, fragment: str) -> bytes:
         """Ids of a fragment; one that ends its word carries a trailing space as a mark."""
         if fragment[-1] == " ":
-            return tuple(t.id for t in self._last.tokenize(fragment[:-1]))
-        return tuple(t.id for t in self._inner.tokenize(fragment))
+            return pack(t.id for t in self._last.tokenize(fragment[:-1]))
+        return pack(t.id for t in self._inner.tokenize(fragment))
+
+    def _encode_piece(self, piece: str) -> bytes:
+        """Ids of one piece of a word, in the alphabet of bytes."""
+        return b"".join(map(self._fragments.__getitem__, self.cut(piece + " ")))
 
-    def encode_word(self, word: str) -> tuple[int, ...]:
+    def encode_word(self, word: str) -> bytes:
         """Ids of one run of non-space characters."""
-        parts = self._special_re.split(word) if self._special_re and "<" in word else [word]
-        ids: list[int] = []
-        for part in filter(None, parts):
-            if part in self.special:
-                ids.append(self.special[part])
-                continue
-            normal = self._normalizer.normalize_str(part) if self._normalizer else part
-            for piece, _ in self._splitter.pre_tokenize_str(normal):
-                *inner, last = self.cut(piece)
-                for fragment in inner:
-                    ids += self._fragments[fragment]
-                ids += self._fragments[last + " "]
-        return tuple(ids)
+        if self._special_re and "<" in word and len(parts := self._special_re.split(word)) > 1:
+            return b"".join(pack([self.special[p]]) if p in self.special else self.words[p] for p in parts if p)
+        lower = word.lower()
+        if lower.isascii() and lower.isprintable():  # needs no normalizing beyond case, and its bytes are its characters
+            pieces = self._piece.findall(lower)
+            return self._encode_piece(word) if pieces == [word] else b"".join(map(self.words.__getitem__, pieces))
+        normal = self._normalizer.normalize_str(word)
+        return b"".join(self._encode_piece(piece) for piece, _ in self._splitter.pre_tokenize_str(normal))
 
 
 @lru_cache(maxsize=2)
@@ -90,37 +97,34 @@ def load(path: str) -> ForcedBoundaryBpe:
     return ForcedBoundaryBpe(path)
 
 
-def _lists(groups: list[list[int]]) -> pa.Array:
-    offsets = list(itertools.accumulate(map(len, groups), initial=0))
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
-                                    pa.array(itertools.chain.from_iterable(groups), pa.int32(), size=offsets[-1]))
-
-
 def encode(text: Column, tokenizer: str) -> Column:
     """Token ids (array<int>) of a text column."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = load(tokenizer).words
         for texts in batches:
-            yield _lists([list(itertools.chain.from_iterable(words.text_ids(t.as_py()))) for t in texts])
+            ids = [words.text_ids(t.as_py()) for t in texts]
+            ends = np.cumsum([0, *map(len, ids)]) // 4
+            flat = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, "array<int>")(text)
 
 
+def _joined(ids: pa.ListArray, tokens: pa.StringArray) -> pa.StringArray:
+    words = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), tokens.take(ids.flatten()))
+    return pc.binary_join(words, " ")
+
+
 def decode(ids: Column, tokenizer: str) -> Column:
     """The text of an array of token ids: the tokens joined by one space, special ones included."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = load(tokenizer).tokens.__getitem__
+        tokens = load(tokenizer).tokens
         for lists in batches:
-            flat = list(map(token, lists.flatten().to_pylist()))
-            ends = itertools.accumulate(n or 0 for n in lists.value_lengths().to_pylist())
-            start, out = 0, []
-            for end in ends:
-                out.append(" ".join(flat[start:end]))
-                start = end
-            yield pa.array(out, pa.string())
+            parts = [lists[i:i + 500] for i in range(0, len(lists), 500)]
+            yield pa.chunked_array([_joined(p, tokens) for p in parts], pa.string()).combine_chunks()
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, "string")(ids)

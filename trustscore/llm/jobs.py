@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trustscore.llm import bpe, decontaminate, language, line_dedup, pii, token_files
+from trustscore.llm import bpe, decontaminate, language, line_dedup, ngram_join, pii, token_files
 from trustscore.sources.sinks import work_path
 from trustscore.sources.tables import read_table
 
@@ -58,6 +58,11 @@ def encoded_and_decoded(spark: SparkSession, source_dir: str) -> DataFrame:
                        sha256(F.col("decoded")).alias("decoded_sha256"))
 
 
+def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents grouped by links of at least 85 % common four-word shingles."""
+    return ngram_join.link(read_table(spark, source_dir, "documents"), n=4, percent=85).withColumnRenamed("id", "doc_id")
+
+
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that contain benchmark items, also with words replaced: one row per document and item."""
     leaks = decontaminate.find_leaks(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))

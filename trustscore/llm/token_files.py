@@ -38,7 +38,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trustscore.llm.words import WordMemory
+from trustscore.llm.words import WordMemory, pack
 
 MASK_DELTA = 0xA282EAD8
 HEADER, FOOTER = struct.Struct("<QI"), struct.Struct("<I")
@@ -77,7 +77,7 @@ def _library(path: str) -> tuple[WordMemory, int]:
     from tokenizers import Tokenizer
 
     t = Tokenizer.from_file(path)
-    return WordMemory(lambda w: tuple(t.encode(w, add_special_tokens=False).ids)), 2 if t.get_vocab_size() <= 1 << 16 else 4
+    return WordMemory(lambda w: pack(t.encode(w, add_special_tokens=False).ids)), 2 if t.get_vocab_size() <= 1 << 16 else 4
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int,
@@ -89,6 +89,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     with equal ids are ordered by a hash of their text; null ids come first.
     """
 
+    end = pack([end_id])
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, width = _library(tokenizer)
         part = TaskContext.get().partitionId()
@@ -103,8 +105,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int,
             for batch in itertools.chain([first], batches):
                 rows = []
                 for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    ids = [*itertools.chain.from_iterable(words.text_ids(text.as_py())), end_id]
-                    record = frame(np.array(ids, f"<u{width}").tobytes())
+                    ids = np.frombuffer(words.text_ids(text.as_py()) + end, np.int32)
+                    record = frame(ids.astype(f"<u{width}").tobytes())
                     out.write(record)
                     rows.append((part, name, doc, offset, len(record), width, len(ids), start))
                     offset, start = offset + len(record), start + len(ids)

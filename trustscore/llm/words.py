@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterable
 
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _SPACE_BUT_SEPARATORS = re.compile(rf"[^\S{_SEPARATORS}]+")
 
 
+def pack(ids: Iterable[int]) -> bytes:
+    """Token ids as 32-bit integers."""
+    return array("i", ids).tobytes()
+
+
 def space_split(text: str) -> list[str]:
     """The text cut at Unicode white space, without empty pieces.
 
@@ -21,18 +27,18 @@ def space_split(text: str) -> list[str]:
 
 
 class WordMemory(dict):
-    """word -> token ids, computed on first use.
+    """word -> token ids (see ``pack``), computed on first use.
 
     Holds two generations of at most ``size`` words: when the current one is
     full it becomes the old one, and words still in use move over. Frequent
     words stay, memory stays bounded, and results never depend on it.
     """
 
-    def __init__(self, encode: Callable[[str], tuple[int, ...]], size: int = 120_000):
+    def __init__(self, encode: Callable[[str], bytes], size: int = 120_000):
         super().__init__()
         self._encode, self._size, self._old = encode, size, {}
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
         ids = self._old.get(word)
         if ids is None:
             ids = self._encode(word)
@@ -44,6 +50,6 @@ class WordMemory(dict):
         self[word] = ids
         return ids
 
-    def text_ids(self, text: str | None) -> Iterable[tuple[int, ...]]:
-        """The ids of each word of a text, in order."""
-        return map(self.__getitem__, space_split(text)) if text else ()
+    def text_ids(self, text: str | None) -> bytes:
+        """The ids of all words of a text, in order."""
+        return b"".join(map(self.__getitem__, space_split(text))) if text else b""
