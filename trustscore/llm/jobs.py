@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trustscore.llm import bpe, decontaminate, language, line_dedup, ngram_join, pii, token_files
+from trustscore.llm import bpe, decontaminate, kneser_ney, language, line_dedup, ngram_join, pii, token_files
 from trustscore.sources.sinks import work_path
 from trustscore.sources.tables import read_table
 
@@ -89,3 +89,13 @@ def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     found = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
                         language.identify(F.col("text"), dictionaries).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log10 probability of every document under a bigram model of six sevenths of them."""
+    docs = read_table(spark, source_dir, "documents")
+    held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
+    model = kneser_ney.train(docs.where(~held_out), work_path(spark, "language-model"))
+    found = docs.select("doc_id", held_out.alias("held_out"), kneser_ney.score(F.col("text"), model).alias("s"))
+    return found.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.total[kneser_ney.WORDS]).cast("long").alias("train_tokens"),
+                        "s.base_score", "s.score")
