@@ -10,6 +10,7 @@ import pyarrow as pa
 _MOD = 1 << 64
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(20).integers(0, _MOD, 256, dtype=np.uint64)
+_PLAIN = _BYTES.copy()
 _BYTES[65:91] = _BYTES[97:123]  # A-Z as a-z
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
@@ -33,6 +34,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def prefix_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums ``s`` and factors ``f`` such that ``(s[b] - s[a]) * f[a]`` is the same for equal bytes ``data[a:b]`` anywhere."""
+    power, inverse = _power_tables(len(data) + 1)
+    return np.append(np.uint64(0), np.cumsum(_PLAIN[data] * power[:len(data)], dtype=np.uint64)), inverse
+
+
 def slices(texts: pa.Array, most: int = 1 << 20) -> Iterator[pa.Array]:
     """The array in pieces of about ``most`` bytes; a longer text is a piece of its own."""
     sizes = np.cumsum([len(t.as_buffer()) if t.is_valid else 0 for t in texts.cast(pa.large_binary())])

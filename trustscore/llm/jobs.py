@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trustscore.llm import bpe, decontaminate, kneser_ney, language, line_dedup, ngram_join, pii, token_files
+from trustscore.llm import bpe, decontaminate, kneser_ney, language, line_dedup, nearest, ngram_join, pii, repeats, token_files
 from trustscore.sources.sinks import work_path
 from trustscore.sources.tables import read_table
 
@@ -99,3 +99,14 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     found = docs.select("doc_id", held_out.alias("held_out"), kneser_ney.score(F.col("text"), model).alias("s"))
     return found.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.total[kneser_ney.WORDS]).cast("long").alias("train_tokens"),
                         "s.base_score", "s.score")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest neighbours, by inner product, of every twentieth vector among all vectors."""
+    return nearest.search(read_table(spark, source_dir, "embeddings"), F.col("id") % 20 == 0)
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occurred before: sizes and a digest."""
+    cleaned = repeats.remove_repeats(read_table(spark, source_dir, "documents"), work_path(spark, "repeats"))
+    return cleaned.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

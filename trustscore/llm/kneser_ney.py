@@ -16,8 +16,6 @@ text is its end token alone. Without any training text every word has probabilit
 
 from __future__ import annotations
 
-import re
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -27,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trustscore.llm import hashing
+from trustscore.llm import hash_store, hashing
 
 WORDS, PAIRS, FIRSTS, SECONDS = range(4)
 END, START = np.uint64(0x1D8AF066A1B6B1E5), np.uint64(0xC0FFEE1234567891)
@@ -48,12 +46,6 @@ class Model:
     discounts: tuple[tuple[float, float, float], ...]
 
 
-def _local(path: str) -> str:
-    if re.match(r"(?!file:)[a-z0-9]+:", path):
-        raise ValueError(f"a memory-mapped model needs a mounted folder, not {path}")
-    return re.sub("^file:/+", "/", path)
-
-
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes with an end token after each text, and the offsets of the texts."""
     words, at = hashing.words(texts)
@@ -68,9 +60,9 @@ def _pairs(words: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 def _pack(kind: int, keys: np.ndarray, counts: np.ndarray, bits: int) -> list[tuple]:
     """Sorted keys and their counts, one row per hash range."""
-    edges = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
-    return [(kind, b, keys[i:j].tobytes(), counts[i:j].astype("<u4").tobytes())
-            for b, (i, j) in enumerate(zip(edges, [*edges[1:], len(keys)])) if j > i]
+    at = hash_store.edges(keys, bits)
+    return [(kind, int(b), keys[at[b]:at[b + 1]].tobytes(), counts[at[b]:at[b + 1]].astype("<u4").tobytes())
+            for b in np.flatnonzero(np.diff(at))]
 
 
 def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
@@ -103,18 +95,14 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.nd
 
 
 def _save(path: str, kind: int, bucket: int, keys: np.ndarray, *values: np.ndarray) -> tuple:
-    """Write one range; counts take as few bytes as the largest needs. Returns its row for the list of files."""
-    name = f"{kind}-{bucket:05d}-{uuid.uuid4().hex}"
-    table = np.stack(values, axis=1)
-    np.save(f"{path}/{name}.keys.npy", keys)
-    np.save(f"{path}/{name}.values.npy", table.astype(np.min_scalar_type(int(table.max()))))
+    """Write one range. Returns its row for the list of files."""
     of = np.bincount(np.minimum(values[0], 5), minlength=6)
-    return kind, bucket, name, len(keys), *map(int, of[1:5]), int(values[0].sum())
+    return kind, bucket, hash_store.save(path, keys, *values), len(keys), *map(int, of[1:5]), int(values[0].sum())
 
 
 def train(docs: DataFrame, path: str, text_col: str = "text") -> Model:
     """Count the texts of ``docs`` and write the model into ``path``."""
-    spark, folder = docs.sparkSession, _local(path)
+    spark, folder = docs.sparkSession, hash_store.mounted(path)
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     bits = min(16, max(4, ranges.bit_length()))
 
@@ -126,9 +114,6 @@ def train(docs: DataFrame, path: str, text_col: str = "text") -> Model:
                 yield _batch(rows + _pack(PAIRS, *np.unique(_pairs(words, at), return_counts=True), bits), _PACKED)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import os
-
-        os.makedirs(folder, exist_ok=True)
         columns = f"{_FILES}, keys binary, counts binary"
         for kind, bucket, keys, counts in _merged(batches):
             rows = [(*_save(folder, kind, bucket, keys, counts), None, None)]
@@ -177,23 +162,13 @@ class _Tables:
 
     def __init__(self, model: Model):
         self.model = model
-        self.files = {(kind, bucket): [np.load(f"{model.path}/{name}.{part}.npy", mmap_mode="r") for part in ("keys", "values")]
-                      for kind, bucket, name in model.files}
+        self.tables = [hash_store.Table(model.path, model.bits, {b: name for k, b, name in model.files if k == kind})
+                       for kind in range(4)]
         self.discounts = [np.array([0, *d]) for d in model.discounts]
 
     def find(self, kind: int, keys: np.ndarray, width: int = 1) -> np.ndarray:
         """The counts of each key, 0 for unknown ones; an array of one row per key."""
-        own, back = np.unique(keys, return_inverse=True)
-        out = np.zeros((len(own), width), np.int64)
-        edges = np.searchsorted(own >> np.uint64(64 - self.model.bits), np.arange((1 << self.model.bits) + 1, dtype=np.uint64))
-        for bucket in np.flatnonzero(np.diff(edges)):
-            if (kind, bucket) in self.files:
-                known, values = self.files[kind, bucket]
-                asked = own[edges[bucket]:edges[bucket + 1]]
-                at = np.minimum(np.searchsorted(known, asked), len(known) - 1)
-                hit = known[at] == asked
-                out[edges[bucket]:edges[bucket + 1]][hit] = values[at[hit]]
-        return out[back]
+        return self.tables[kind].find(keys, width)
 
     def log10_probabilities(self, words: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Of each word after the one before it."""
@@ -216,7 +191,7 @@ class _Tables:
         """What discounting takes off all counts of second words together."""
         if "left" not in self.__dict__:
             off = self.discounts[SECONDS]
-            self.left = float(sum(off[np.minimum(v, 3)].sum() for (kind, _), (_, v) in self.files.items() if kind == SECONDS))
+            self.left = float(sum(off[np.minimum(v, 3)].sum() for _, v in self.tables[SECONDS].ranges.values()))
         return self.left
 
 
