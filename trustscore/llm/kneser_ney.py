@@ -103,7 +103,7 @@ def _save(path: str, kind: int, bucket: int, keys: np.ndarray, *values: np.ndarr
 def train(docs: DataFrame, path: str, text_col: str = "text") -> Model:
     """Count the texts of ``docs`` and write the model into ``path``."""
     spark, folder = docs.sparkSession, hash_store.mounted(path)
-    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     bits = min(16, max(4, ranges.bit_length()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +114,7 @@ def train(docs: DataFrame, path: str, text_col: str = "text") -> Model:
                 yield _batch(rows + _pack(PAIRS, *np.unique(_pairs(words, at), return_counts=True), bits), _PACKED)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = f"{_FILES}, keys binary, counts binary"
+        columns, seconds = f"{_FILES}, keys binary, counts binary", []
         for kind, bucket, keys, counts in _merged(batches):
             rows = [(*_save(folder, kind, bucket, keys, counts), None, None)]
             if kind == PAIRS:
@@ -122,9 +122,12 @@ def train(docs: DataFrame, path: str, text_col: str = "text") -> Model:
                 at = np.flatnonzero(np.diff(first, prepend=first[0] - np.uint64(1)))
                 sums = [np.add.reduceat(x.astype(np.int64), at) for x in (counts, counts == 1, counts == 2, counts > 2)]
                 rows.append((*_save(folder, FIRSTS, bucket, first[at], *sums), None, None))
-                seconds = _pack(SECONDS, *np.unique(keys << _HALF, return_counts=True), bits)
-                rows += [(k, b, None, *[None] * 6, x, c) for k, b, x, c in seconds]
+                seconds.append(np.unique(keys << _HALF, return_counts=True))
             yield _batch(rows, columns)
+        if seconds:  # one sum for all ranges of the task
+            words, back = np.unique(np.concatenate([k for k, _ in seconds]), return_inverse=True)
+            counts = np.bincount(back, np.concatenate([c for _, c in seconds])).astype(np.int64)
+            yield _batch([(k, b, None, *[None] * 6, x, c) for k, b, x, c in _pack(SECONDS, words, counts, bits)], columns)
 
     def by_range(packed: DataFrame) -> DataFrame:
         return packed.repartition("kind", "bucket").sortWithinPartitions("kind", "bucket")
