@@ -14,7 +14,7 @@ def components(edges: DataFrame) -> DataFrame:
     log(n) rounds. Neighbours are never gathered: only minima are aggregated, so nodes of any degree are
     fine. Each round is checkpointed, so lost executors cost one round.
     """
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))

@@ -98,51 +98,61 @@ def _set_of(text: pa.Scalar, n: int) -> np.ndarray:
     return hashing.shingle_set(hashing.words(pa.array([text.as_py()], pa.string()))[0], n)
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, n: int, percent: int, max_broadcast_ids: int) -> DataFrame:
     """Those of the pairs (``a``, ``b``) that are linked."""
     of = lambda side: nodes.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("bitmap").alias(f"bits_{side}"))
     lacking = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y)))),
                           F.lit(0), lambda s, x: s + x)
     most = F.least(F.col("n_a") - lacking, F.col("n_b"))
     near = (pairs.join(of("a"), "a").join(of("b"), "b")
-            .where(100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)).select("a", "b"))
-    side = lambda c: texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}"))
+            .where(100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)).select("a", "b").checkpoint())
+    ids = near.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
+    few = ids.limit(max_broadcast_ids + 1).count() <= max_broadcast_ids
+    needed = texts.join(F.broadcast(ids) if few else ids, "id", "left_semi")
+    side = lambda c: needed.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}"))
     return near.join(side("b"), "b").join(side("a"), "a").where(_similar(F.col("text_a"), F.col("text_b"), n, percent)).select("a", "b")
 
 
-def link(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def link(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text",
+         max_broadcast_ids: int = 1_000_000) -> DataFrame:
     """Classes of documents linked at a similarity of ``percent`` % or more of their word ``n``-grams.
 
     Returns one row per document: ``id``, ``n_shingles`` and ``component_id``, the smallest id that links
-    lead to, its own included.
+    lead to, its own included. Up to ``max_broadcast_ids`` ids are broadcast to pick the texts to compare; more are joined by shuffling.
     """
     spark = docs.sparkSession
     store = work_path(spark, "signatures")
-    signatures(docs, n, id_col, text_col).write.parquet(store)
-    made = spark.read.parquet(store)
+    signatures(docs, n, id_col, text_col).write.parquet(f"{store}/documents")
+    made = spark.read.parquet(f"{store}/documents")
     sets = made.where("n > 0 and id is not null")
-    equal = sets.groupBy("set_hash").agg(F.min("id").alias("node"))
-    twins = sets.select("id", "set_hash").join(equal, "set_hash").where("id <> node").select(F.col("id").alias("a"), F.col("node").alias("b"))
-    nodes = sets.join(equal, (sets.set_hash == equal.set_hash) & (sets.id == equal.node), "left_semi").dropDuplicates(["id"])
+    (sets.groupBy("set_hash").agg(F.min_by(F.struct("id", "n", "bitmap", "tiles"), "id").alias("node")).select("set_hash", "node.*")
+     .write.parquet(f"{store}/nodes"))
+    nodes = spark.read.parquet(f"{store}/nodes")
+    twins = (sets.select(F.col("id").alias("a"), "set_hash").join(nodes.select(F.col("id").alias("b"), "set_hash"), "set_hash")
+             .where("a <> b").select("a", "b"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     tiles = nodes.select("id", "n", F.explode("tiles").alias("tile"))
     shared = tiles.groupBy("tile").agg(F.min("id").alias("b"), F.count("*").alias("k")).where("k > 1").select("tile", "b")
     tiles = tiles.join(shared, "tile").checkpoint()
-    stars = tiles.where("id <> b").groupBy(F.col("id").alias("a")).agg(F.min("b").alias("b"))
-    links = _verified(stars, nodes, texts, n, percent).checkpoint()
-
-    joined = components(links)
-    placed = (tiles.join(joined, "id", "left").select("tile", "id", "n", F.coalesce("component", "id").alias("part")))
+    # Similar documents meet in many tiles: each is compared with the smallest id that it meets most often.
+    stars = (tiles.where("id <> b").groupBy(F.col("id").alias("a"), "b").count()
+             .groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b")))
+    links = _verified(stars, nodes, texts, n, percent, max_broadcast_ids).distinct().checkpoint()
+
+    # Where links lead in two steps tells most groups apart well enough: a pair compared needlessly does no harm.
+    onward = links.select(F.col("a").alias("b"), F.col("b").alias("c"))
+    led = links.join(onward, "b", "left").groupBy(F.col("a").alias("id")).agg(F.min(F.coalesce("c", "b")).alias("led"))
+    placed = tiles.join(led, "id", "left").select("tile", "id", "n", F.coalesce("led", "id").alias("part"))
     mixed = placed.groupBy("tile").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo <> hi").select("tile")
-    open_tiles = placed.join(mixed, "tile")
+    open_tiles = placed.join(mixed, "tile").checkpoint()
     left = open_tiles.select("tile", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("part").alias("part_a"))
     right = open_tiles.select("tile", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("part").alias("part_b"))
     rest = (left.join(right, "tile")
             .where("a > b and part_a <> part_b")
             .where((100 * F.col("n_a") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n_a")))
             .select("a", "b").distinct())
-    more = _verified(rest, nodes, texts, n, percent)
+    more = _verified(rest, nodes, texts, n, percent, max_broadcast_ids)
     classes = components(links.union(more).union(twins))
     return (made.select("id", F.col("n").alias("n_shingles")).join(classes, "id", "left")
             .select("id", "n_shingles", F.coalesce("component", "id").alias("component_id")))
