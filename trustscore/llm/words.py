@@ -34,7 +34,7 @@ class WordMemory(dict):
     words stay, memory stays bounded, and results never depend on it.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], size: int = 120_000):
+    def __init__(self, encode: Callable[[str], bytes], size: int = 300_000):
         super().__init__()
         self._encode, self._size, self._old = encode, size, {}
 
