@@ -76,9 +76,11 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    count = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in pii.BASE_KINDS]
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     base = F.filter("spans", lambda s: s["kind"].isin(*pii.BASE_KINDS))
-    return found.select("doc_id", *count, sha256(listed(base)).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, pii.BASE_KINDS), sha256(listed(base)).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
 def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
