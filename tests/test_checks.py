@@ -198,14 +198,21 @@ def test_repartitioning_changes_nothing(spark):
     assert a == b
 
 
-def test_prehashed_duplicate_check_is_exact(spark):
+def test_duplicate_check_of_long_texts(spark):
     long_text = "word " * 5000
     rows = [(long_text,), (long_text,), (long_text + "x",), (None,), (None,), ("a",), ("b",), ("b",), ("b",)]
     df = spark.createDataFrame(rows, "text string")
-    plain = checks(df, ("duplicate_rows",))[("duplicate_rows", None)]
-    hashed = checks(df, ("duplicate_rows",), QualityConfig(duplicate_prehash=True))[("duplicate_rows", None)]
-    assert plain == hashed
-    assert hashed["duplicate_groups"] == 3 and hashed["bad_count"] == 4 and hashed["total_rows"] == 9
+    found = checks(df, ("duplicate_rows",))[("duplicate_rows", None)]
+    assert found["duplicate_groups"] == 3 and found["bad_count"] == 4 and found["total_rows"] == 9
+
+
+def test_outliers_among_infinite_and_huge_values(spark):
+    rows = [(float(i % 5), 1e25 + i * 1e20, float("inf") if i == 7 else 1.0 + i % 2, 1e200 * (i % 3)) for i in range(400)] + [
+        (1e6, 9e25, float("-inf"), 0.0)]
+    df = spark.createDataFrame(rows, "a double, huge double, infinite double, vast double")
+    found = checks(df, ("outliers",))
+    assert {c: found[("outliers", c)]["bad_count"] for c in ("a", "huge", "infinite")} == {"a": 1, "huge": 1, "infinite": 2}
+    assert TableChecks(df, "t").results().count() > 3
 
 
 def test_profile_from_check_passes_equals_table_profile(spark):

@@ -268,3 +268,50 @@ def test_interrupted_writes_stay_invisible(spark, scratch):
     os.remove(f"{versions}/v=00000002/_SUCCESS")
     version, current = sinks.latest_version(spark, versions)
     assert version == 1 and current.count() == 1
+
+
+def test_folders_of_the_report_store_follow_writes_not_runs(spark, scratch):
+    import os
+    from concurrent.futures import ThreadPoolExecutor
+    checks = check_rows(spark, [(f"r{i}", "t", 1, "completeness", "null_rate", "a", True, float(i)) for i in range(50)])
+    store = f"{scratch}/store"
+    sinks.save_check_rows(checks, store)
+    assert len(os.listdir(store)) == 1
+    with ThreadPoolExecutor(2) as pool:  # two writers at once
+        list(pool.map(lambda r: sinks.save_check_rows(checks.filter(f"run_id = '{r}'").withColumn("score", F.lit(-1.0)), store), ["r1", "r2"]))
+    changed = {r["run_id"]: r["score"] for r in sinks.read_check_rows(spark, store, checks.schema).collect()}
+    assert len(changed) == 50 and changed["r1"] == changed["r2"] == -1 and changed["r3"] == 3
+
+
+def test_exported_text_survives_byte_for_byte(spark, scratch):
+    texts = ["\\N", "", None, " ", '""', '"', "a,b", "x\ny", "NULL", "\\"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, s string")
+    sinks.export_csv(df, f"{scratch}/csv")
+    back = {r["i"]: r["s"] for r in sinks.read_exported_csv(spark, f"{scratch}/csv", df.schema).collect()}
+    assert [back[i] for i in range(len(texts))] == texts
+
+
+def test_csv_cells_with_inner_open_and_long_quotes(spark):
+    from trustscore.sources.uploads import cell_value, split_cells
+    lines = {'x "p,q" y,2': ['x "p,q" y', "2"], '"ab"cd,e': ['"ab"cd', "e"], 'a,"open, to the end': ["a", '"open, to the end'],
+             '"a ""b"", c",,NA': ['a "b", c', None, None], '"' + "long, " * 30_000 + '",1': ["long, " * 30_000, "1"],
+             '"' + '""' * 50_000 + '",1': ['"' * 50_000, "1"], "": [None], ",": [None, None]}
+    df = spark.createDataFrame([(k,) for k in lines], "line string")
+    for r in df.select("line", F.transform(split_cells(F.col("line")), cell_value).alias("cells")).collect():
+        assert r["cells"] == lines[r["line"]], r["line"][:40]
+
+
+def test_files_with_clashing_names_all_come_back(spark, scratch):
+    import os
+    from trustscore.sources.csv_files import read_csv_folder
+    from trustscore.sources.uploads import materialize_uploads
+    names = ["a b.csv", "a-b.csv", "a_b_2.csv", "A b.csv"]
+    for k, name in enumerate(names):
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write(f"c{k}\n{k}\n")
+    tables = read_csv_folder(spark, scratch)
+    assert sorted(int(df.first()[0]) for df in tables.values()) == [0, 1, 2, 3]
+    lines = [(f"d/{name}", n, text.encode()) for k, name in enumerate(names) for n, text in ((1, f"c{k}"), (2, str(k)))]
+    uploads = spark.createDataFrame(lines, "file_name string, line_no long, content binary")
+    written = materialize_uploads(spark, uploads, f"{scratch}/staged", f"{scratch}/out").collect()
+    assert sorted(spark.read.parquet(r["path"]).first()[0] for r in written) == [0, 1, 2, 3]

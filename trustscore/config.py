@@ -51,8 +51,6 @@ class QualityConfig:
 
     ``as_of`` fixes "today" for the timeliness check, so that a run is
     reproducible; ``None`` means the session's current date.
-    ``duplicate_prehash`` groups rows by a hash first in the duplicate check,
-    which pays off for tables of long texts (the result is exact either way).
     """
 
     as_of: _dt.date | None = None
@@ -74,5 +72,4 @@ class QualityConfig:
     dead_column_score: float = 0.0
     blank_as_null: bool = False
     declared_numeric: tuple[str, ...] = ()
-    duplicate_prehash: bool = False
     weights: dict[str, int] = field(default_factory=lambda: dict(DIMENSION_WEIGHTS))

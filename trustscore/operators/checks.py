@@ -7,8 +7,8 @@
 2. One more aggregate over only the columns that need pass-1 results:
    counts beyond the outlier fences, and distinct upper-cased values of
    low-cardinality text columns.
-3. Duplicate rows: group by every column (map-side combined, so a group of
-   copies of any size costs one row per map task in the shuffle).
+3. Duplicate rows: count hashes of whole rows, then group only rows whose
+   hash repeats by their values.
 
 Each pass yields one row. Check rows are produced from those rows with
 ``inline(array(struct(...)))`` and flagged ``emit`` when the check reports,
@@ -17,7 +17,7 @@ so the result never rescans the table per check.
 
 from __future__ import annotations
 
-import datetime as _dt
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -240,7 +240,7 @@ class TableChecks:
                     aggs.append(f"count_if({v} > {sql_num(cfg.age_max)} OR {v} < {sql_num(cfg.age_min)}) "
                                 f"AS {_name(r, 'agebad')}")
                 if self._has("outliers"):
-                    aggs += [f"CAST(avg({v}) AS DOUBLE) AS {_name(r, 'mean')}",
+                    aggs += [f"CAST(avg({finite_sql(c, dt)}) AS DOUBLE) AS {_name(r, 'mean')}",
                              f"stddev_samp({finite_sql(c, dt)}) AS {_name(r, 'std')}"]
             if self._has("staleness") and r.is_date:
                 d = calendar_date_sql(c, dt)
@@ -365,7 +365,7 @@ class TableChecks:
             if mean is None or std is None:
                 continue
             m, s = _half_up(mean, 4), _half_up(std, 4)
-            if s > 0:
+            if s > 0 and math.isfinite(abs(m) + self.cfg.outlier_sigmas * s):
                 fences[r.name] = (m, s)
         return fences
 
@@ -412,7 +412,7 @@ class TableChecks:
 
     # -- pass 3 ----------------------------------------------------------------------------------
     def duplicate_aggregate(self) -> DataFrame:
-        return duplicate_summary(self.df, self.cfg.duplicate_prehash)
+        return duplicate_summary(self.df)
 
     def duplicate_structs(self) -> list[str]:
         return [raw_check_struct("duplicate_rows", None, bad_count="surplus_rows",
@@ -447,48 +447,28 @@ class TableChecks:
 def _half_up(x: float, scale: int) -> float:
     """Half-up rounding of a double at its shortest decimal form (as Spark's ``round``)."""
     from decimal import ROUND_HALF_UP, Decimal
+    if not math.isfinite(x) or abs(x) >= 2**53:  # no decimals to round
+        return x
     return float(Decimal(repr(float(x))).quantize(Decimal(1).scaleb(-scale), rounding=ROUND_HALF_UP))
 
 
-def duplicate_summary(df: DataFrame, prehash: bool = False) -> DataFrame:
+def duplicate_summary(df: DataFrame) -> DataFrame:
     """One row: total rows, groups of identical rows, and surplus copies ``sum(n - 1)``.
 
-    Rows are identical when every column is equal, nulls equal to nulls. The
-    group-by pre-aggregates on each executor, so even a group holding a third
-    of the table ships one partial count per map task.
-
-    With ``prehash`` (for long texts) rows are first grouped by a 64-bit hash
-    of all columns, which shuffles eight bytes per row instead of the row.
-    Only rows whose hash occurs more than once can be copies; they alone are
-    grouped again by their values, so the result stays exact: a hash collision
-    costs work, never a wrong count. The repeated hashes are broadcast only
-    when their number is checked to be small, else joined by shuffle.
+    Rows are identical when every column is equal, nulls equal to nulls. Rows are
+    first counted by a 64-bit hash of all columns, which shuffles eight bytes per row and one
+    partial count per task for a group of any size. Only rows whose hash repeats can be copies; they
+    alone are grouped again by their values, so a hash collision costs work, never a wrong count.
     """
     keys = [groupable(col_ref(f.name), f.dataType).alias(f.name) for f in df.schema.fields]
-    if not prehash:
-        groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    else:
-        from trustscore.operators.joins import join_small
-        h = F.xxhash64(*keys).alias("_h")
-        by_hash = df.groupBy(h).agg(F.count(F.lit(1)).alias("n")).persist()
-        repeated = by_hash.filter(F.col("n") > 1).select("_h")
-        candidates = join_small(df.select(h, *keys), repeated, "_h", "left_semi").drop("_h")
-        exact = candidates.groupBy(*[col_ref(f.name) for f in df.schema.fields]).agg(F.count(F.lit(1)).alias("n"))
-        groups = by_hash.filter(F.col("n") == 1).select("n").unionByName(exact.select("n"))
+    h = F.xxhash64(*keys).alias("_h")
+    by_hash = df.groupBy(h).agg(F.count(F.lit(1)).alias("n"))
+    candidates = df.select(h, *keys).join(by_hash.filter("n > 1").select("_h"), "_h", "left_semi").drop("_h")
+    exact = candidates.groupBy(*[col_ref(f.name) for f in df.schema.fields]).agg(F.count(F.lit(1)).alias("n"))
+    groups = by_hash.filter("n = 1").select("n").unionByName(exact.select("n"))
     return groups.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_rows"),
         F.count_if(F.col("n") > 1).cast("long").alias("duplicate_groups"),
         F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("surplus_rows"),
     )
 
-
-def run_checks(df: DataFrame, table_name: str | None = None, cfg: QualityConfig = QualityConfig(),
-               rules: tuple[str, ...] | None = None, roles: list[ColumnRole] | None = None) -> DataFrame:
-    """Every emitted check row of one table (see ``CHECK_SCHEMA``)."""
-    return TableChecks(df, table_name, cfg, rules, roles).results()
-
-
-def as_of_date(value: str | _dt.date | None) -> _dt.date | None:
-    if value is None or isinstance(value, _dt.date):
-        return value
-    return _dt.date.fromisoformat(value)

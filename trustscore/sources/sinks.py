@@ -7,15 +7,17 @@ temporary folder.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trustscore.functions import col_ref
+
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 CSV_DATE_FORMAT = "yyyy-MM-dd"
-NULL_TOKEN = "\\N"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -39,10 +41,8 @@ def work_path(spark: SparkSession, name: str) -> str:
 def csv_options() -> dict[str, str]:
     """Options that make a headed CSV read back to the same rows.
 
-    Spaces are kept, null is written as ``\\N`` (the usual bulk-export token;
-    Spark's reader cannot tell an empty cell from a quoted empty one) and an
-    empty string as "", timestamps keep their microseconds and every quote is
-    escaped by doubling. A text value that is exactly ``\\N`` reads back as null.
+    Spaces are kept, null is written as an empty cell and an empty string as "",
+    timestamps keep their microseconds and every quote is escaped by doubling.
     """
     return {
         "header": "true",
@@ -50,7 +50,7 @@ def csv_options() -> dict[str, str]:
         "escape": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "nullValue": NULL_TOKEN,
+        "nullValue": "",
         "emptyValue": '""',
         "timestampFormat": CSV_TIMESTAMP_FORMAT,
         "timestampNTZFormat": CSV_TIMESTAMP_FORMAT,
@@ -70,37 +70,49 @@ def export_csv(df: DataFrame, path: str, overwrite: bool = False) -> None:
 def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``export_csv`` back with the original schema.
 
-    On reading, a quoted empty cell is already an empty string and an unquoted
-    one is null, so the writer's ``emptyValue`` is left out.
+    The reader marks quoted empty cells with a token made for this call, which tells
+    them from nulls; it then becomes an empty string again.
     """
-    opts = {k: v for k, v in csv_options().items() if k != "emptyValue"}
-    return spark.read.schema(schema).options(**opts).csv(path)
+    empty = uuid.uuid4().hex
+    rows = spark.read.schema(schema).options(**csv_options() | {"emptyValue": empty}).csv(path)
+    return rows.select(*[F.when(col_ref(f.name) == empty, F.lit("")).otherwise(col_ref(f.name)).alias(f.name)
+                         if isinstance(f.dataType, T.StringType) else col_ref(f.name) for f in schema.fields])
 
 
 def save_check_rows(checks: DataFrame, store: str) -> None:
-    """Store check rows partitioned by profiled table and run.
+    """Add check rows to the report store as one batch: a folder partitioned by profiled table.
 
-    A run's partition is replaced as a whole when the run is written again
-    (dynamic partition overwrite stages the files and moves each partition
-    into place at commit), so reruns never double a run and an interrupted
-    write leaves no partial run visible. Other runs in the store are kept.
+    A batch counts once its ``_SUCCESS`` marker exists, so an interrupted write is never
+    read, and a run that is written again is taken from its newest batch. Writers never touch each
+    other's batches, and the number of folders follows the number of writes, not of runs.
     """
-    spark = checks.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (checks.repartition("table_name", "run_id").write.mode("overwrite")
-         .partitionBy("table_name", "run_id").parquet(store))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    checks.write.partitionBy("table_name").parquet(f"{store.rstrip('/')}/batch={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
 
 
 def read_check_rows(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
-    """The report store with its own column order and types (partition values kept as text)."""
-    data_fields = [f for f in schema.fields if f.name not in ("table_name", "run_id")]
-    full = T.StructType(data_fields + [T.StructField("table_name", T.StringType()),
-                                       T.StructField("run_id", T.StringType())])
-    return spark.read.schema(full).parquet(store).select(*schema.fieldNames())
+    """The report store with its own column order and types: each run as it was last written."""
+    batches = complete_folders(spark, store, "batch=")
+    if not batches:
+        return spark.createDataFrame([], schema)
+    full = T.StructType([*[f for f in schema.fields if f.name != "table_name"],
+                         T.StructField("table_name", T.StringType()), T.StructField("batch", T.StringType())])
+    rows = spark.read.schema(full).option("basePath", store).parquet(*[f"{store.rstrip('/')}/{b}" for b in batches])
+    if len(batches) > 1:
+        newest = rows.groupBy(F.col("table_name").alias("_table"), F.col("run_id").alias("_run")).agg(F.max("batch").alias("_batch"))
+        rows = rows.join(newest, F.col("table_name").eqNullSafe(F.col("_table")) & F.col("run_id").eqNullSafe(F.col("_run"))
+                         & (F.col("batch") == F.col("_batch")), "left_semi")
+    return rows.select(*schema.fieldNames())
+
+
+def complete_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Names of the folders under ``root`` that start with ``prefix`` and whose write has finished, sorted."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(path) if st.getPath().getName().startswith(prefix)
+                  and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
 
 
 def write_version(df: DataFrame, root: str, version: int) -> str:
@@ -116,23 +128,8 @@ def latest_version(spark: SparkSession, root: str) -> tuple[int, DataFrame | Non
     A version counts only once its ``_SUCCESS`` marker exists, so a version
     whose write was interrupted is never read.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return 0, None
-    best = 0
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            best = max(best, int(name[2:]))
-    if best == 0:
+    complete = complete_folders(spark, root, "v=")
+    if not complete:
         return 0, None
+    best = max(int(name[2:]) for name in complete)
     return best, spark.read.parquet(f"{root.rstrip('/')}/v={best:08d}")
-
-
-def with_literal(df: DataFrame, **values) -> DataFrame:
-    for k, v in values.items():
-        df = df.withColumn(k, F.lit(v))
-    return df

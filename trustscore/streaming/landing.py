@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trustscore.functions import col_ref, is_blank
 from trustscore.sources.sinks import latest_version
@@ -91,18 +92,15 @@ def replay_filter(spark: SparkSession, landing_dir: str, checkpoint: str, out_di
           .trigger(availableNow=True).start())
     q1.awaitTermination()
     q2.awaitTermination()
-    return clean_table(spark, out_dir, stream.columns)
+    return clean_table(spark, out_dir, stream.schema)
 
 
-def clean_table(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:
+def clean_table(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
     """The clean table: the newest change of each transaction, plus rows without an id."""
     changes = spark.read.parquet(f"{out_dir}/keyed/changes")
     latest = changes.groupBy("transaction_id").agg(F.max(F.struct("batch_id", "copies", "row")).alias("c"))
     keyed = latest.select("transaction_id", "c.row.*", F.col("c.copies").alias("copies"))
-    out = keyed.select(*columns, "copies")
-    try:
-        unkeyed = spark.read.parquet(f"{out_dir}/unkeyed").select(*columns, "copies")
-        out = out.unionByName(unkeyed)
-    except Exception:
-        pass
-    return out
+    columns = [*schema.names, "copies"]
+    with_copies = T.StructType([*schema.fields, T.StructField("copies", T.LongType())])
+    unkeyed = spark.read.schema(with_copies).parquet(f"{out_dir}/unkeyed")
+    return keyed.select(*columns).unionByName(unkeyed.select(*columns))
