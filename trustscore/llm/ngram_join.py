@@ -8,9 +8,9 @@ similarity of their sets reaches the threshold; linked documents form classes.
    hashed n-grams. Documents with equal sets are one node from here on.
 2. *Tiles.* Nodes with an equal key and sizes that allow the similarity meet in a tile. Two sets at
    the threshold miss each other in all tiles with a chance below 0.00001, closer ones with far less.
-3. *Stars, then the rest.* In each tile, nodes are first compared with its smallest id only. That joins
-   groups of thousands of copies by a number of comparisons in proportion to their size. Then all
-   remaining pairs of a tile that are not yet in one class are compared.
+3. *Stars, then the rest.* Each node is first compared with one node of its tiles, then with one
+   of another part. That joins groups of thousands of copies by a number of comparisons in proportion to
+   their size. Then all remaining pairs of a tile that are not yet in one class are compared.
 4. *Bounds, then exact.* Bits set in one bitmap only prove n-grams that the other set lacks, which
    bounds the overlap from above. Pairs within the bound are decided by intersecting
    the sorted arrays of n-gram hashes.
@@ -113,6 +113,13 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, n: int, perc
     return near.join(side("b"), "b").join(side("a"), "a").where(_similar(F.col("text_a"), F.col("text_b"), n, percent)).select("a", "b")
 
 
+def _open_tiles(tiles: DataFrame, parts: DataFrame) -> DataFrame:
+    """Tiles whose documents are not all in one part yet, with a document of the first part (``lo``) and the last (``hi``)."""
+    placed = tiles.join(parts, "id", "left").select("tile", "id", "n", F.coalesce("component", "id").alias("part"))
+    ends = placed.groupBy("tile").agg(F.min(F.struct("part", "id")).alias("lo"), F.max(F.struct("part", "id")).alias("hi"))
+    return placed.join(ends.where("lo.part <> hi.part"), "tile")
+
+
 def link(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text",
          max_broadcast_ids: int = 1_000_000) -> DataFrame:
     """Classes of documents linked at a similarity of ``percent`` % or more of their word ``n``-grams.
@@ -140,12 +147,15 @@ def link(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
              .groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b")))
     links = _verified(stars, nodes, texts, n, percent, max_broadcast_ids).distinct().checkpoint()
 
-    # Where links lead in two steps tells most groups apart well enough: a pair compared needlessly does no harm.
+    # Copies that differ too much from that one mostly link with another member of their group: each is
+    # compared with one document of another part that it meets often. Where links lead in two steps tells parts apart.
     onward = links.select(F.col("a").alias("b"), F.col("b").alias("c"))
-    led = links.join(onward, "b", "left").groupBy(F.col("a").alias("id")).agg(F.min(F.coalesce("c", "b")).alias("led"))
-    placed = tiles.join(led, "id", "left").select("tile", "id", "n", F.coalesce("led", "id").alias("part"))
-    mixed = placed.groupBy("tile").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo <> hi").select("tile")
-    open_tiles = placed.join(mixed, "tile").checkpoint()
+    led = links.join(onward, "b", "left").groupBy(F.col("a").alias("id")).agg(F.min(F.coalesce("c", "b")).alias("component"))
+    others = (_open_tiles(tiles, led).withColumn("b", F.when(F.col("part") != F.col("lo.part"), F.col("lo.id")).otherwise(F.col("hi.id")))
+              .groupBy(F.col("id").alias("a"), "b").count().groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b")))
+    links = links.union(_verified(others, nodes, texts, n, percent, max_broadcast_ids)).checkpoint()
+
+    open_tiles = _open_tiles(tiles, components(links)).checkpoint()
     left = open_tiles.select("tile", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("part").alias("part_a"))
     right = open_tiles.select("tile", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("part").alias("part_b"))
     rest = (left.join(right, "tile")
