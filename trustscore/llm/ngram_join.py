@@ -10,10 +10,11 @@ similarity of their sets reaches the threshold; linked documents form classes.
    the threshold miss each other in all tiles with a chance below 0.00001, closer ones with far less.
 3. *Stars, then the rest.* Each node is first compared with one node of its tiles, then with one
    of another part. That joins groups of thousands of copies by a number of comparisons in proportion to
-   their size. Then all remaining pairs of a tile that are not yet in one class are compared.
+   their size. Then the remaining pairs of a tile that are not yet in one class are compared.
 4. *Bounds, then exact.* Bits set in one bitmap only prove n-grams that the other set lacks, which
-   bounds the overlap from above. Pairs within the bound are decided by intersecting
-   the sorted arrays of n-gram hashes.
+   bounds the overlap from above. For the remaining pairs, n-grams that no other remaining document has are left
+   out of the bound, so edited copies too far from each other are told apart without pairing them. Pairs
+   within the bound are decided by intersecting the sorted arrays of n-gram hashes.
 
 Null texts and texts without words have an empty set and link with nothing. Texts with
 fewer words than ``n`` have one n-gram, all their words. Rows with equal ids are linked through
@@ -52,7 +53,7 @@ def signature(shingles: np.ndarray) -> tuple[int, bytes, np.ndarray, np.ndarray]
     bits = np.zeros(WORDS64 * 64, np.uint8)
     bits[(shingles >> np.uint64(40)) % np.uint64(len(bits))] = 1
     total = np.array([shingles.sum(dtype=np.uint64), np.bitwise_xor.reduce(hashing.mix(shingles)), len(shingles)], np.uint64)
-    return len(shingles), total.tobytes(), np.packbits(bits).view(np.int64), keys.view(np.int64)
+    return len(shingles), total.tobytes(), np.packbits(bits, bitorder="little").view(np.int64), keys.view(np.int64)
 
 
 def signatures(docs: DataFrame, n: int, id_col: str, text_col: str) -> DataFrame:
@@ -98,17 +99,78 @@ def _set_of(text: pa.Scalar, n: int) -> np.ndarray:
     return hashing.shingle_set(hashing.words(pa.array([text.as_py()], pa.string()))[0], n)
 
 
+def _reaches(most: Column, n_a: Column, n_b: Column, percent: int) -> Column:
+    """Whether sets of these sizes reach the similarity if they share at most ``most`` n-grams."""
+    return 100 * most >= percent * (n_a + n_b - most)
+
+
+def _lacking(bits: Column, other: Column) -> Column:
+    """How many bits only the first bitmap has."""
+    return F.aggregate(F.zip_with(bits, other, lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y)))), F.lit(0), lambda s, x: s + x)
+
+
+def _texts_of(ids: DataFrame, texts: DataFrame, max_broadcast_ids: int) -> DataFrame:
+    few = ids.limit(max_broadcast_ids + 1).count() <= max_broadcast_ids
+    return texts.join(F.broadcast(ids) if few else ids, "id", "left_semi")
+
+
+def _own_ngrams(texts: DataFrame, n: int) -> DataFrame:
+    """Per id with n-grams that no other of these texts has: their number (``own``) and bitmap (``own_bits``)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for piece in hashing.slices(batch.column(1)):
+                words, at = hashing.words(piece)
+                sets = [hashing.shingle_set(words[a:b], n) for a, b in zip(at, at[1:])]
+                ids = np.repeat(batch.column(0)[done:done + len(sets)].to_numpy(), [len(s) for s in sets])
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(sets).view(np.int64))], ["id", "ngram"])
+                done += len(sets)
+
+    alone = (texts.select("id", "text").mapInArrow(run, "id long, ngram long")
+             .groupBy("ngram").agg(F.count("*").alias("k"), F.min("id").alias("id")).where("k = 1")
+             .withColumn("bit", (F.shiftrightunsigned("ngram", 40) % (WORDS64 * 64)).cast("int")))
+    word = lambda k: F.bit_or(F.when(F.col("bit").between(64 * k, 64 * k + 63), F.expr("shiftleft(1L, bit % 64)")).otherwise(F.lit(0)))
+    return alone.groupBy("id").agg(F.count("*").alias("own"), F.array(*map(word, range(WORDS64))).alias("own_bits"))
+
+
+def _remaining_pairs(open_tiles: DataFrame, nodes: DataFrame, texts: DataFrame, n: int, percent: int, max_broadcast_ids: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of a tile, in different parts, whose bounds allow the similarity.
+
+    Members of a tile's largest part are not paired with each other, and a document is only paired with sizes
+    at which some member of the tile shares enough n-grams with others.
+    """
+    ids = open_tiles.select("id").distinct()
+    single = nodes.groupBy("id").count().where("count = 1")  # texts with equal ids could not be told apart here
+    own = _own_ngrams(_texts_of(ids.join(single, "id", "left_semi").checkpoint(), texts, max_broadcast_ids), n)
+    known = (nodes.select("id", "n", "bitmap").join(ids, "id", "left_semi").join(own, "id", "left")
+             .select("id", "n", "bitmap", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared"),
+                     F.when(F.col("own").isNull(), F.col("bitmap")).otherwise(
+                         F.zip_with("bitmap", "own_bits", lambda x, y: x.bitwiseAND(F.bitwise_not(y)))).alias("bits")))
+    members = open_tiles.select("tile", "id", "n", "part").join(known, ["id", "n"]).checkpoint()
+    homes = (members.groupBy("tile", "part").count().groupBy("tile").agg(F.max_by("part", F.struct("count", "part")).alias("home")))
+    sizes = members.groupBy("tile", F.col("n").alias("n_b")).agg(F.max("shared").alias("most"))
+    side = lambda s: [F.col(c).alias(f"{c}_{s}") for c in ("part", "shared", "bits", "bitmap")]
+    left = (members.join(homes, "tile").where("part <> home").join(sizes, "tile")
+            .where(_reaches(F.least("shared", "most"), F.col("n"), F.col("n_b"), percent))
+            .select("tile", F.col("id").alias("a"), F.col("n").alias("n_a"), "n_b", "home", *side("a")))
+    right = members.select("tile", F.col("id").alias("b"), F.col("n").alias("n_b"), *side("b"))
+    most = F.least(F.col("shared_a") - _lacking(F.col("bits_a"), F.col("bitmap_b")),
+                   F.col("shared_b") - _lacking(F.col("bits_b"), F.col("bitmap_a")))
+    return (left.join(right, ["tile", "n_b"]).where("part_a <> part_b and (part_b = home or a > b)")
+            .where(_reaches(F.least("shared_a", "shared_b"), F.col("n_a"), F.col("n_b"), percent))
+            .where(_reaches(most, F.col("n_a"), F.col("n_b"), percent))
+            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, n: int, percent: int, max_broadcast_ids: int) -> DataFrame:
     """Those of the pairs (``a``, ``b``) that are linked."""
     of = lambda side: nodes.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("bitmap").alias(f"bits_{side}"))
-    lacking = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y)))),
-                          F.lit(0), lambda s, x: s + x)
-    most = F.least(F.col("n_a") - lacking, F.col("n_b"))
+    most = F.least(F.col("n_a") - _lacking(F.col("bits_a"), F.col("bits_b")), F.col("n_b"))
     near = (pairs.join(of("a"), "a").join(of("b"), "b")
-            .where(100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)).select("a", "b").checkpoint())
+            .where(_reaches(most, F.col("n_a"), F.col("n_b"), percent)).select("a", "b").checkpoint())
     ids = near.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
-    few = ids.limit(max_broadcast_ids + 1).count() <= max_broadcast_ids
-    needed = texts.join(F.broadcast(ids) if few else ids, "id", "left_semi")
+    needed = _texts_of(ids, texts, max_broadcast_ids)
     side = lambda c: needed.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}"))
     return near.join(side("b"), "b").join(side("a"), "a").where(_similar(F.col("text_a"), F.col("text_b"), n, percent)).select("a", "b")
 
@@ -156,12 +218,7 @@ def link(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
     links = links.union(_verified(others, nodes, texts, n, percent, max_broadcast_ids)).checkpoint()
 
     open_tiles = _open_tiles(tiles, components(links)).checkpoint()
-    left = open_tiles.select("tile", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("part").alias("part_a"))
-    right = open_tiles.select("tile", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("part").alias("part_b"))
-    rest = (left.join(right, "tile")
-            .where("a > b and part_a <> part_b")
-            .where((100 * F.col("n_a") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n_a")))
-            .select("a", "b").distinct())
+    rest = _remaining_pairs(open_tiles, nodes, texts, n, percent, max_broadcast_ids)
     more = _verified(rest, nodes, texts, n, percent, max_broadcast_ids)
     classes = components(links.union(more).union(twins))
     return (made.select("id", F.col("n").alias("n_shingles")).join(classes, "id", "left")
