@@ -101,7 +101,7 @@ def test_sql_guard_on_the_query_log(spark, scale):
         if word in writes or not word:
             assert not accepted, sql
         if accepted:
-            assert word in {"SELECT", "WITH", "VALUES", "TABLE", "FROM"}, sql
+            assert word in {"SELECT", "WITH", "FROM"}, sql
             assert limit == (max_rows if max_rows is not None and max_rows >= 1 else 100)
         else:
             assert limit is None

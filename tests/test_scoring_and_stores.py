@@ -112,6 +112,16 @@ def test_sql_guard_verdicts(spark):
         ("WITH a AS (SELECT 1) INSERT INTO t SELECT * FROM a", 5, False, None), ("SELECT 1; SELECT 2", 5, False, None),
         ("DELETE FROM t", 5, False, None), ("UPDATE t SET a = 1", 5, False, None), ("", 5, False, None),
         (None, 5, False, None), ("SELEC 1", 5, False, None), ("CREATE TABLE x AS SELECT 1", 5, False, None),
+        ("SELECT 1; -- done", 5, True, 5), ("VALUES (1)", 5, False, None), ("TABLE t", 5, False, None),
+        ("VALUES (1) ORDER BY 1", 5, False, None), ("WITH a AS (SELECT 1) TABLE a", 5, False, None),
+        ("SELECT a FROM t UNION ALL SELECT b FROM u ORDER BY 1 LIMIT 3", 5, True, 5), ("(SELECT 1)", 5, True, 5),
+        ("SELECT DISTINCT a FROM VALUES (1) v(a) GROUP BY a HAVING count(*) > 0", 5, True, 5),
+        ("SELECT a, sum(b) OVER w FROM t WINDOW w AS (PARTITION BY a)", 5, True, 5),
+        ("SELECT transform(a, x -> x + 1), 'reflect(1)' FROM t -- reflect(2)", 5, True, 5),
+        ("SELECT TRANSFORM (a) USING 'cat' FROM t", 5, False, None),
+        ("WITH s AS (SELECT TRANSFORM (a) USING 'cat' FROM t) SELECT * FROM s", 5, False, None),
+        ("SELECT * FROM t WHERE a IN (SELECT TRANSFORM (a) USING 'cat' FROM t)", 5, False, None),
+        ("SELECT reflect('java.lang.System', 'exit', 1)", 5, False, None), ("SHOW TABLES", 5, False, None),
     ]
     log = spark.createDataFrame([(i, q, m) for i, (q, m, _, _) in enumerate(cases)],
                                 "query_id long, sql_text string, max_rows long")
