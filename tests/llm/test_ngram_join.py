@@ -59,6 +59,24 @@ def test_links_equal_all_pairs(spark, odd_rows):
         assert found == all_pairs(rows, n, percent)
 
 
+def test_edited_copies_around_the_threshold(spark):
+    """One text edited again and again: many pairs are close, few are linked, some only through a third copy."""
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    copies = [[word() for _ in range(150)]]
+    while len(copies) < 250:
+        copy = list(copies[0] if rng.random() < 0.7 else rng.choice(copies))
+        for _ in range(rng.choice([1, 2, 3, 4, 6])):
+            copy[rng.randrange(len(copy))] = word()
+        copies.append(copy[:rng.choice([150, 150, 147, 140])])
+    rng.shuffle(copies)
+    rows = [(i, " ".join(c)) for i, c in enumerate(copies)] + [(7, "another text with an id that is taken")]
+    expected = all_pairs(rows[:-1], 4, 85)
+    assert 20 < len({c for _, c in expected.values()}) < 240
+    found = ngram_join.link(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85)
+    assert {r.id: r.component_id for r in found.collect()} == {i: c for i, (_, c) in expected.items()}
+
+
 def test_odd_and_empty_tables(odd_docs, odd_rows, no_docs):
     found = ngram_join.link(odd_docs).collect()
     assert len(found) == len(odd_rows)
