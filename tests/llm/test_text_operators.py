@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trustscore.llm import bpe, decontaminate, language, line_dedup, pii, token_files
+from trustscore.llm.words import WordEncoder, pack
 
 WHITE = " \t\n\x0b\x0c\r"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -54,6 +55,17 @@ def test_encoding_and_decoding_equal_the_library(odd_docs, no_docs, tokenizer):
     assert no_docs.select(bpe.encode(F.col("text"), tokenizer)).count() == 0
 
 
+def test_every_character_encodes_as_in_the_library(tokenizer):
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(tokenizer)
+    plain, by_fragments = WordEncoder(tokenizer), bpe.load(tokenizer)
+    for c in map(chr, range(0x600)):
+        for text in (c, f"a{c}B", f"{c}'S", f"'{c}1", f"É{c}{c}.x"):
+            ids = pack(whole.encode(text, add_special_tokens=False).ids)
+            assert plain.words.text_ids(text) == by_fragments.words.text_ids(text) == ids, (text, ord(c))
+
+
 def test_cuts_never_separate_a_token(tokenizer):
     encoder = bpe.load(tokenizer)
     assert len(encoder.cut("qxzjthe")) > 1 and "".join(encoder.cut("qxzjthe ")) == "qxzjthe "

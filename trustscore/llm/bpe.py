@@ -7,10 +7,8 @@ certain. Words are cut at these places, the fragments are encoded on their own
 (most repeat, so their ids are remembered), and the ids are concatenated. The
 result equals that of encoding the whole text at once.
 
-The tokenizer file is a ``tokenizers`` JSON file of a byte-level BPE model that
-lower-cases, splits by one pattern that never keeps white space (so words can be
-encoded one by one) and has no post-processing. It must be readable under the same path on every
-executor.
+The tokenizer file is one that ``words.WordEncoder`` can read. It must be readable under the same
+path on every executor.
 
 Null and empty texts encode to no ids and decode to an empty text. Special
 tokens written out in a text become their ids, as in the library.
@@ -18,8 +16,6 @@ tokens written out in a text become their ids, as in the library.
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,36 +25,26 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trustscore.llm.words import WordMemory, pack
+from trustscore.llm.words import WordEncoder, WordMemory, pack
 
 
-class ForcedBoundaryBpe:
-    """Encodes single words; build one per Python worker with ``load``."""
+class ForcedBoundaryBpe(WordEncoder):
+    """Encodes single words by their fragments; build one per Python worker with ``load``."""
 
     def __init__(self, path: str):
-        import regex
-        from tokenizers import Tokenizer, models
+        from tokenizers import models
 
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
-        model = spec["model"]
+        super().__init__(path)
+        model = self.spec["model"]
         vocab, merges = model["vocab"], [tuple(m) for m in model["merges"]]
-        self.end = model["end_of_word_suffix"] or ""
-        self.vocab = vocab
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        end = model["end_of_word_suffix"] or ""
         by_id = {i: t for t, i in (vocab | self.special).items()}
         self.tokens = pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.string())
-        self._special_re = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        bare = (t.removesuffix(self.end) + " " * t.endswith(self.end) for t in vocab)
+        bare = (t.removesuffix(end) + " " * t.endswith(end) for t in vocab)
         self.inner_pairs = {pair for t in bare for pair in zip(t, t[1:])}
-        whole = Tokenizer.from_file(path)
-        self._normalizer, self._splitter = whole.normalizer, whole.pre_tokenizer
-        steps = spec["pre_tokenizer"]["pretokenizers"]
-        self._piece = regex.compile(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split"))
         self._inner = models.BPE(vocab, merges)
-        self._last = models.BPE(vocab, merges, end_of_word_suffix=self.end)
+        self._last = models.BPE(vocab, merges, end_of_word_suffix=end)
         self._fragments = WordMemory(self._encode_fragment, 60_000)
-        self.words = WordMemory(self.encode_word)
 
     def cut(self, piece: str) -> list[str]:
         """The piece cut wherever two bytes never meet inside a token."""
@@ -75,21 +61,10 @@ class ForcedBoundaryBpe:
             return pack(t.id for t in self._last.tokenize(fragment[:-1]))
         return pack(t.id for t in self._inner.tokenize(fragment))
 
-    def _encode_piece(self, piece: str) -> bytes:
+    def encode_piece(self, piece: str) -> bytes:
         """Ids of one piece of a word, in the alphabet of bytes."""
         return b"".join(map(self._fragments.__getitem__, self.cut(piece + " ")))
 
-    def encode_word(self, word: str) -> bytes:
-        """Ids of one run of non-space characters."""
-        if self._special_re and "<" in word and len(parts := self._special_re.split(word)) > 1:
-            return b"".join(pack([self.special[p]]) if p in self.special else self.words[p] for p in parts if p)
-        lower = word.lower()
-        if lower.isascii() and lower.isprintable():  # needs no normalizing beyond case, and its bytes are its characters
-            pieces = self._piece.findall(lower)
-            return self._encode_piece(word) if pieces == [word] else b"".join(map(self.words.__getitem__, pieces))
-        normal = self._normalizer.normalize_str(word)
-        return b"".join(self._encode_piece(piece) for piece, _ in self._splitter.pre_tokenize_str(normal))
-
 
 @lru_cache(maxsize=2)
 def load(path: str) -> ForcedBoundaryBpe:

@@ -38,7 +38,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trustscore.llm.words import WordMemory, pack
+from trustscore.llm.words import WordEncoder, WordMemory, pack
 
 MASK_DELTA = 0xA282EAD8
 HEADER, FOOTER = struct.Struct("<QI"), struct.Struct("<I")
@@ -74,18 +74,16 @@ def _file_system(path: str) -> tuple[fs.FileSystem, str]:
 @lru_cache(maxsize=2)
 def _library(path: str) -> tuple[WordMemory, int]:
     """Word ids by the tokenizers library, and the bytes an id needs."""
-    from tokenizers import Tokenizer
-
-    t = Tokenizer.from_file(path)
-    return WordMemory(lambda w: pack(t.encode(w, add_special_tokens=False).ids)), 2 if t.get_vocab_size() <= 1 << 16 else 4
+    encoder = WordEncoder(path)
+    highest = max([*encoder.spec["model"]["vocab"].values(), *encoder.special.values()])
+    return encoder.words, 2 if highest < 1 << 16 else 4
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int,
                  id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every text, append ``end_id`` and write the store ``path`` in ascending id order.
 
-    ``tokenizer`` is a ``tokenizers`` JSON file that drops white space between
-    words, readable on every executor. A null text has the end id only. Rows
+    ``tokenizer`` is a file for ``words.WordEncoder``, readable on every executor. A null text has the end id only. Rows
     with equal ids are ordered by a hash of their text; null ids come first.
     """
 

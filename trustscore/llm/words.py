@@ -1,7 +1,8 @@
-"""A bounded memory of encoded words for tokenizer tasks."""
+"""Encoding word by word, with a bounded memory of encoded words, for tokenizer tasks."""
 
 from __future__ import annotations
 
+import json
 import re
 from array import array
 from collections.abc import Callable, Iterable
@@ -53,3 +54,46 @@ class WordMemory(dict):
     def text_ids(self, text: str | None) -> bytes:
         """The ids of all words of a text, in order."""
         return b"".join(map(self.__getitem__, space_split(text))) if text else b""
+
+
+class WordEncoder:
+    """Encodes single words to what a ``tokenizers`` JSON file gives for them; build one per Python worker.
+
+    The file's model is a byte-level BPE that lower-cases, splits by one pattern that never keeps
+    white space (so words can be encoded one by one) and has no post-processing. Words of Latin-1 letters
+    and signs have a short way: they are split here, and only their pieces go to the library's model.
+    ``words`` holds the ids of words seen before.
+    """
+
+    def __init__(self, path: str):
+        import regex
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        with open(path, encoding="utf-8") as f:
+            self.spec = json.load(f)
+        whole = Tokenizer.from_file(path)
+        self.special = {t["content"]: t["id"] for t in self.spec["added_tokens"]}
+        self._special_re = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        self._normalizer, self._splitter, self._model = whole.normalizer, whole.pre_tokenizer, whole.model
+        steps = self.spec["pre_tokenizer"]["pretokenizers"]
+        self._piece = regex.compile(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split"))
+        alphabet = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._bytes = {c: alphabet.pre_tokenize_str(chr(c))[0][0] for c in range(128, 256)}
+        self.words = WordMemory(self.encode_word)
+
+    def encode_piece(self, piece: str) -> bytes:
+        """Ids of one piece of a word, in the alphabet of bytes."""
+        return pack([t.id for t in self._model.tokenize(piece)])
+
+    def encode_word(self, word: str) -> bytes:
+        """Ids of one run of non-space characters."""
+        if self._special_re and "<" in word and len(parts := self._special_re.split(word)) > 1:
+            return b"".join(pack([self.special[p]]) if p in self.special else self.words[p] for p in parts if p)
+        if word.isprintable() and (word.isascii() or max(word) < "\u0100"):  # needs no normalizing beyond case
+            lower = word.lower()
+            pieces = [lower] if lower.isalpha() else self._piece.findall(lower)
+            if pieces == [word]:
+                return self.encode_piece(word if word.isascii() else word.translate(self._bytes))
+            return b"".join(map(self.words.__getitem__, pieces))
+        normal = self._normalizer.normalize_str(word)
+        return b"".join(self.encode_piece(piece) for piece, _ in self._splitter.pre_tokenize_str(normal))
