@@ -36,7 +36,8 @@ class ForcedBoundaryBpe(WordEncoder):
 
         super().__init__(path)
         model = self.spec["model"]
-        vocab, merges = model["vocab"], [tuple(m) for m in model["merges"]]
+        self.vocab = vocab = model["vocab"]
+        merges = [tuple(m) for m in model["merges"]]
         self.end = end = model["end_of_word_suffix"] or ""
         by_id = {i: t for t, i in (vocab | self.special).items()}
         self.tokens = pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.string())
