@@ -14,6 +14,7 @@ from trustscore.operators.roles import column_roles
 from trustscore.operators.sequence import global_sequence, with_previous
 from trustscore.operators.sqlguard import guard_queries
 from trustscore.sources import sinks, uploads
+from trustscore.streaming.landing import replay_filter
 
 HISTORY = ("run_id string, source_name string, table_name string, profiled_at timestamp_ntz, app_version string, "
            "row_count long, check_type string, rule string, column_name string, passed boolean, severity string, "
@@ -184,6 +185,27 @@ def test_quarantine_exempts_one_copy(spark):
     assert got == [("t1", ()), ("t1", ("replay",)), ("t1", ("replay",)), ("t2", ("bad_currency", "null_payer"))]
 
 
+def test_quarantine_keeps_every_copy_of_a_large_group(spark):
+    df = spark.range(10_000).selectExpr("if(id < 9000, 'same', CAST(id AS STRING)) AS transaction_id")
+    got = quarantine(df, {})
+    assert got.count() == 10_000 and got.where("status = 'quarantined'").count() == 8999
+    assert got.where("transaction_id <> 'same' AND status = 'clean'").count() == 1000
+
+
+def test_stored_clean_table_has_each_transaction_once(spark, scratch):
+    """Each landing repeats earlier rows; the stored table, not only the returned one, must hold them once."""
+    schema = "transaction_id string, amount double"
+    landings = [[("a", 1.0), ("b", 2.0), ("a", 1.0), (None, 5.0)], [("a", 1.0), ("c", 3.0), (None, 5.0)], []]
+    expected = [{"a": 2, "b": 1}, {"a": 3, "b": 1, "c": 1}, {"a": 3, "b": 1, "c": 1}]
+    for n, (rows, copies) in enumerate(zip(landings, expected), 1):
+        if rows:
+            spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{scratch}/landing")
+        clean = replay_filter(spark, f"{scratch}/landing", f"{scratch}/checkpoint", f"{scratch}/out")
+        stored = [r.transaction_id for r in spark.read.parquet(f"{scratch}/out/clean").collect()]
+        assert sorted(filter(None, stored)) == sorted(copies) and stored.count(None) == min(n, 2)
+        assert {r.transaction_id: r.copies for r in clean.collect() if r.transaction_id} == copies
+
+
 def test_approx_distinct_is_close_and_exact_when_small(spark):
     rows = [(i, f"s{i % 50}", float(i % 3000)) for i in range(20000)]
     df = spark.createDataFrame(rows, "id long, s string, x double")

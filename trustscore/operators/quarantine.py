@@ -22,16 +22,18 @@ COPY_CHUNK = 4096
 def expand_counts(grouped: DataFrame, count_col: str, chunk: int = COPY_CHUNK) -> DataFrame:
     """One row per copy of each grouped row, with ``copy_no`` from 1 to its count.
 
-    Groups are first cut into chunks of at most ``chunk`` copies and the chunks
-    are hash-spread before each is expanded, so output of a huge group is
+    Groups of up to ``chunk`` copies are expanded where they are. Larger ones are first cut into
+    chunks, which are hash-spread before each is expanded, so output of a huge group is
     produced by many tasks.
     """
     n = F.col(count_col)
-    chunks = grouped.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("int"))))
+    small = grouped.where(n <= chunk).withColumn("copy_no", F.explode(F.sequence(F.lit(1).cast("long"), n)))
+    chunks = grouped.where(n > chunk).withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("int"))))
     spread = chunks.repartition(F.xxhash64(*[F.col(c) for c in grouped.columns], F.col("_chunk")))
     first = F.col("_chunk") * chunk + 1
     last = F.least(n, (F.col("_chunk") + 1) * chunk)
-    return spread.withColumn("copy_no", F.explode(F.sequence(first.cast("long"), last.cast("long")))).drop("_chunk")
+    large = spread.withColumn("copy_no", F.explode(F.sequence(first.cast("long"), last.cast("long")))).drop("_chunk")
+    return small.unionByName(large)
 
 
 def quarantine(df: DataFrame, rules: dict[str, Column], flag_replays: bool = True) -> DataFrame:

@@ -8,8 +8,8 @@ replaces its own output instead of adding to it.
 * ``null_monitor``: running per-day counts of rows and missing values. The
   state is one row per day, so the complete result is rewritten per batch.
 * ``replay_filter``: each transaction once, with how many times it arrived.
-  State is one entry per transaction id and is never expired, so a replay
-  is caught however late it lands.
+  The clean table grows by each transaction's first arrival. State holds ids
+  and counts only and is never expired, so a replay is caught however late it lands.
 """
 
 from __future__ import annotations
@@ -64,10 +64,9 @@ def null_monitor(spark: SparkSession, landing_dir: str, checkpoint: str, out_dir
     return current.select("received_day", "rows", "null_payer", "missing_date", "nan_or_null_amount")
 
 
-def _change_writer(out_dir: str):
+def _count_writer(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/changes/batch={batch_id:08d}"))
+        batch.where("copies > 1").write.mode("overwrite").parquet(f"{out_dir}/replays/batch={batch_id:08d}")
     return write
 
 
@@ -75,32 +74,28 @@ def replay_filter(spark: SparkSession, landing_dir: str, checkpoint: str, out_di
                   files_per_batch: int = 1) -> DataFrame:
     """Deduplicate the landing stream by transaction id; return the clean table with arrival counts.
 
-    Each micro-batch writes the transactions whose count changed; the clean
-    table is the newest change of each transaction. Rows without a
-    transaction id pass through once each.
+    ``<out_dir>/clean`` gets each transaction in the batch in which it first arrives; rows without a
+    transaction id all pass. ``<out_dir>/replays`` gets the new count of each transaction that arrived
+    again. Replays are taken to be equal: of rows that share an id in one batch, any one is kept.
     """
+    out_dir = out_dir.rstrip("/")
     stream = landing_stream(spark, landing_dir, files_per_batch)
-    cols = [c for c in stream.columns if c != "transaction_id"]
-    keyed = stream.filter(F.col("transaction_id").isNotNull())
-    agg = keyed.groupBy("transaction_id").agg(
-        F.count(F.lit(1)).alias("copies"), F.max(F.struct(*[col_ref(c) for c in cols])).alias("row"))
-    q1 = (agg.writeStream.outputMode("update").foreachBatch(_change_writer(f"{out_dir}/keyed"))
-          .option("checkpointLocation", f"{checkpoint}/keyed").trigger(availableNow=True).start())
-    unkeyed = stream.filter(F.col("transaction_id").isNull()).withColumn("copies", F.lit(1).cast("long"))
-    q2 = (unkeyed.writeStream.outputMode("append").format("parquet")
-          .option("path", f"{out_dir}/unkeyed").option("checkpointLocation", f"{checkpoint}/unkeyed")
-          .trigger(availableNow=True).start())
-    q1.awaitTermination()
-    q2.awaitTermination()
+    keyed = stream.where("transaction_id is not null")
+    clean = keyed.dropDuplicates(["transaction_id"]).union(stream.where("transaction_id is null"))
+    rows = (clean.writeStream.outputMode("append").format("parquet").option("path", f"{out_dir}/clean")
+            .option("checkpointLocation", f"{checkpoint}/clean").trigger(availableNow=True).start())
+    counts = (keyed.groupBy("transaction_id").agg(F.count("*").alias("copies"))
+              .writeStream.outputMode("update").foreachBatch(_count_writer(out_dir))
+              .option("checkpointLocation", f"{checkpoint}/replays").trigger(availableNow=True).start())
+    rows.awaitTermination()
+    counts.awaitTermination()
     return clean_table(spark, out_dir, stream.schema)
 
 
 def clean_table(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
-    """The clean table: the newest change of each transaction, plus rows without an id."""
-    changes = spark.read.parquet(f"{out_dir}/keyed/changes")
-    latest = changes.groupBy("transaction_id").agg(F.max(F.struct("batch_id", "copies", "row")).alias("c"))
-    keyed = latest.select("transaction_id", "c.row.*", F.col("c.copies").alias("copies"))
-    columns = [*schema.names, "copies"]
-    with_copies = T.StructType([*schema.fields, T.StructField("copies", T.LongType())])
-    unkeyed = spark.read.schema(with_copies).parquet(f"{out_dir}/unkeyed")
-    return keyed.select(*columns).unionByName(unkeyed.select(*columns))
+    """The clean table with ``copies``, how many times each row's transaction arrived (1 without an id)."""
+    replays = (spark.read.schema("transaction_id string, copies long").parquet(f"{out_dir}/replays")
+               .groupBy("transaction_id").agg(F.max("copies").alias("copies")))
+    clean = spark.read.schema(schema).parquet(f"{out_dir}/clean")
+    return (clean.join(replays, "transaction_id", "left")
+            .select(*[col_ref(c) for c in schema.names], F.coalesce("copies", F.lit(1)).alias("copies")))
