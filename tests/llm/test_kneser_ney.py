@@ -42,7 +42,7 @@ def plain_scores(training, texts):
     for t in texts:
         w, base, score = tokens(t), 0.0, 0.0
         for u, x in zip(["<start>", *w], w):
-            base += math.log10((words[x] + 1) / ((total + 1) * (len(words) + 1)))
+            base += math.log10((words[x] + 1) / (total + len(words) + 1))
             lower = (seconds[x] - off(seconds[x], d1)) / len(pairs) + left / (len(words) + 1)
             upper = (pairs[u, x] - off(pairs[u, x], d2)) / firsts[u] if firsts[u] else 0
             score += math.log10(upper + (back[u] if firsts[u] else 1) * lower)
@@ -65,5 +65,28 @@ def test_scores_equal_plain_counts(spark, scratch, odd_rows, size):
     for r, want in zip(scored, plain_scores(training, texts), strict=True):
         assert tuple(r.s) == pytest.approx(want)
         assert r.s.score <= 0
-    if size == 400:
-        assert all(r.s.score > r.s.base_score for r in scored[:20])
+
+
+def test_word_order_makes_held_out_texts_likelier(spark, scratch):
+    rng = random.Random(400)
+    names = ["the", "cat", "sat", "on", "a", "mat", "dog", "ran"]
+    follows = {w: rng.sample(names, 3) for w in names}
+
+    def say():
+        words = [rng.choice(names)]
+        while len(words) < 12:
+            words.append(rng.choice(follows[words[-1]]))
+        return " ".join(words)
+
+    frame = lambda n: spark.createDataFrame([(say(),) for _ in range(n)], "text string")
+    model = kneser_ney.train(frame(400), f"file://{scratch}/model")
+    scored = frame(100).select(kneser_ney.score(F.col("text"), model).alias("s")).collect()
+    assert all(r.s.score > r.s.base_score for r in scored)
+
+
+def test_base_scores_are_probabilities(spark, scratch):
+    """Over all known words, the end and one unknown word they sum to 1."""
+    frame = lambda texts: spark.createDataFrame([(t,) for t in texts], "text string")
+    model = kneser_ney.train(frame(["a b a c", "b a"]), f"file://{scratch}/model")
+    end, *words = [r.s.base_score for r in frame(["", "a", "b", "c", "unknown"]).select(kneser_ney.score(F.col("text"), model).alias("s")).collect()]
+    assert 10**end + sum(10 ** (w - end) for w in words) == pytest.approx(1)

@@ -204,7 +204,8 @@ def _tables(model: Model) -> _Tables:
 
 
 def score(text: Column, model: Model) -> Column:
-    """Per text: ``n_tokens`` (its end included), ``n_known``, ``base_score`` (unigrams, add-one) and ``score`` (log10)."""
+    """Per text: ``n_tokens`` (its end included), ``n_known``, ``base_score`` (unigrams, add-one over
+    the known words and one unknown) and ``score`` (log10)."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tables, n, v = _tables(model), model.total[WORDS], model.distinct[WORDS]
@@ -213,7 +214,7 @@ def score(text: Column, model: Model) -> Column:
             for texts in hashing.slices(batch, 4 << 20):
                 words, at = _words(texts)
                 counts = tables.find(WORDS, words)[:, 0]
-                base = np.log10((counts + 1) / ((n + 1) * (v + 1)))
+                base = np.log10((counts + 1) / (n + v + 1))
                 sums = [np.add.reduceat(x, at[:-1]) for x in (counts > 0, base, tables.log10_probabilities(words, at))]
                 out.append([np.diff(at), sums[0].astype(np.int64), *sums[1:]])
             columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0)] * 4
