@@ -43,3 +43,15 @@ def test_equals_looking_every_string_up(spark, scratch, odd_rows, no_docs):
     assert got == plain_removal(rows, 100)
     assert sum(n * r[2] for r, n in got.items()) > 1000
     assert repeats.remove_repeats(no_docs, f"file://{scratch}/n").count() == 0
+
+
+def test_short_periodic_texts(spark, scratch):
+    """Each text repeats only itself, within one or two hundred bytes."""
+    units = ["a", "-=", "one ", "word after word ", "".join(map(chr, range(40, 73))), "".join(map(chr, range(40, 108))), "".join(map(chr, range(40, 109)))]
+    for k, size in enumerate([101, 102, 130, 150, 168, 169, 170, 240]):
+        rows = [(i, (chr(0x4E00 + i) + u * size).encode()[:size + 3].decode()) for i, u in enumerate(units)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+        got = Counter(tuple(r[:4]) + (bytes(r.kept),) for r in repeats.remove_repeats(docs, f"file://{scratch}/{k}").collect())
+        assert got == plain_removal(rows, 100)
+    alone = spark.createDataFrame([(1, "a" * 130)], "doc_id long, text string")
+    assert repeats.remove_repeats(alone, f"file://{scratch}/alone").first().n_removed == 129

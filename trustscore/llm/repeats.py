@@ -55,10 +55,10 @@ class Windows:
         self.starts = self.ends - [len(p) for p in parts]
         self.ids = ids.fill_null(_LAST).to_numpy(zero_copy_only=False)
         self.total, self.inverse = hashing.prefix_hashes(self.data)
-        self.start = self.stop = self.key = np.zeros(0, np.int64)
+        self.start = self.stop = self.key = self.mark = np.zeros(0, np.int64)
         if len(self.data) < length:
             return
-        mark = _smallest(self.string_hash(np.arange(len(self.data) - MARK + 1), MARK), length - MARK + 1)
+        self.mark = mark = _smallest(self._short(), length - MARK + 1)
         valid = np.zeros(len(mark) + 1, np.int8)
         long = self.ends - self.starts >= length
         valid[self.starts[long]] += 1
@@ -71,6 +71,21 @@ class Windows:
         own = hashing.mix(self.string_hash(self.start, self.stop - self.start + length - 1) + (self.stop - self.start).astype(np.uint64))
         self.key = (mark[self.start] >> _HALF << _HALF) | (own >> _HALF)
 
+    def _short(self) -> np.ndarray:
+        """Hashes of all short strings, of which the smallest mark windows."""
+        return self.string_hash(np.arange(len(self.data) - MARK + 1), MARK)
+
+    def holds_mark_twice(self) -> np.ndarray:
+        """Whether each run has two equal marking strings (a mask); only such a run can repeat itself."""
+        if not len(self.start):
+            return np.zeros(0, bool)
+        short, reach = self._short(), self.length - MARK
+        marks = np.flatnonzero(short == ~_smallest(~np.pad(self.mark, reach), reach + 1))
+        # Within a run, no other window's marking string lies between two equal ones.
+        twins = np.flatnonzero(short[marks[1:]] == short[marks[:-1]])
+        second = np.append(marks[twins + 1], len(self.data))
+        return second[np.searchsorted(marks[twins], self.start)] < self.stop + reach
+
     def string_hash(self, at: np.ndarray, size: int | np.ndarray) -> np.ndarray:
         """Hashes of the strings of ``size`` bytes that start at ``at``."""
         return hashing.mix((self.total[at + size] - self.total[at]) * self.inverse[at])
@@ -167,11 +182,10 @@ def remove_repeats(docs: DataFrame, path: str, length: int = 100, id_col: str =
 
     def run_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for w in parts(batches):
-            # A run longer than its mark can explain holds the mark twice and may repeat itself: it gets
-            # a second entry that differs, so that its windows are compared one by one.
-            long = w.stop - w.start > length - MARK + 1
-            at = np.concatenate([w.start, w.start[long]])
-            keys = np.concatenate([w.key, w.key[long] ^ np.uint64(0xFFFFFFFF)]).astype(np.uint64)
+            # A run that may repeat itself gets a second entry that differs, so that its windows are compared one by one.
+            twice = w.holds_mark_twice()
+            at = np.concatenate([w.start, w.start[twice]])
+            keys = np.concatenate([w.key, w.key[twice] ^ np.uint64(0xFFFFFFFF)]).astype(np.uint64)
             yield _packed(_first(keys, *w.place(at), np.ones(len(at), np.int64)), bits)
 
     runs = _table(rows.mapInArrow(run_entries, _PACKED), folder, True)
