@@ -50,3 +50,22 @@ def test_small_and_empty_tables(spark):
     got = nearest.search(df, F.col("id") % 20 == 0).orderBy("rank").collect()
     assert [(r.rank, r.vec_id) for r in got] == [(k, 7 - k) for k in range(1, 7)]
     assert nearest.search(df.limit(0), F.col("id") % 20 == 0).count() == 0
+
+
+def test_repeated_ids_are_one_candidate(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(400, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    rows += [(i, (x[i] * rng.uniform(0.9, 1.1)).tolist()) for i in range(1, 400, 3) for _ in range(30)]
+    best = {}
+    for i, v in rows:
+        for q, own in rows:
+            if q % 20 == 0 and q != i:
+                best[q, i] = max(best.get((q, i), -np.inf), float(np.dot(own, v)))
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4)
+    found = {}
+    for r in nearest.search(df, F.col("id") % 20 == 0).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert found == {q: [i for _, i in sorted((-s, i) for (p, i), s in best.items() if p == q)[:20]] for q in range(0, 400, 20)}
+    narrow = nearest.search(df, F.col("id") % 20 == 0, list_size=16, read_ratio=1.0).groupBy("query_id").count().collect()
+    assert {r[1] for r in narrow} == {20} and len(narrow) == 20

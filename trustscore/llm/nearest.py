@@ -123,7 +123,7 @@ def search(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_
     spark = vectors.sparkSession
     rows = usable(vectors, id_col, vector_col)
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    n, longest = rows.agg(F.count("*"), F.max(norm)).first()
+    n, longest = rows.agg(F.count_distinct("id"), F.max(norm)).first()
     schema = "query_id long, vec_id long, score double"
     if not n:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -132,7 +132,8 @@ def search(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_
 
     placed = rows.withColumn("lists", _lists(F.col("v"), centroids, False, copy_ratio, max_copies, None, 0)).checkpoint()
     # One row per list, at most ``max_lists``.
-    held = {r[0]: r[1] for r in placed.groupBy(F.col("lists")[0]).count().collect()}
+    # An id in several lists counts in one of them, so that no query takes it for several neighbours.
+    held = {r[0]: r[1] for r in placed.groupBy("id").agg(F.min(F.col("lists")[0]).alias("list")).groupBy("list").count().collect()}
     sizes = np.array([held.get(i, 0) for i in range(len(centroids.points))])
     asked = (rows.where(queries).withColumn("list", F.explode(_lists(F.col("v"), centroids, True, read_ratio, max_read, sizes, k + 1)))
              .checkpoint())
@@ -150,9 +151,11 @@ def search(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_
         out = []
         if len(q) and len(c):
             c = c.sort_by("id")
-            ids, x = c["id"].to_numpy(), _matrix(c["v"])
+            (ids, first), x = np.unique(c["id"].to_numpy(), return_index=True), _matrix(c["v"])
             for i in range(0, len(q), 256):
                 own, score = q["id"][i:i + 256].to_numpy(), _matrix(q["v"][i:i + 256]) @ x.T
+                if len(ids) < len(x):  # rows with equal ids are one candidate, with their best score
+                    score = np.maximum.reduceat(score, first, axis=1)
                 score[own[:, None] == ids] = -np.inf
                 top = np.argsort(-score, axis=1, kind="stable")[:, :k]
                 out.append((np.repeat(own, top.shape[1]), ids[top].ravel(), np.take_along_axis(score, top, 1).ravel()))
