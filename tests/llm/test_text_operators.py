@@ -141,6 +141,22 @@ def test_personal_data_beyond_patterns_and_masking(spark, no_docs):
     assert no_docs.select(pii.spans(F.col("text"))).count() == 0
 
 
+@pytest.mark.parametrize("text, found", [  # made-up numbers, and examples from IBAN descriptions
+    ("IBAN: DE89 3704 0044 0532 0130 00 by May", "DE89 3704 0044 0532 0130 00"),
+    ("IBAN DE89-3704-0044-0532-0130-00, 2 days", "DE89-3704-0044-0532-0130-00"),
+    ("iban: GB82 WEST 1234 5698 7654 32 2024", "GB82 WEST 1234 5698 7654 32"),
+    ("IBAN: DE89 3704 0044 0532 0130 01 is mistyped", "DE89 3704 0044 0532 0130 01"),
+    ("IBAN: DE89370400440532013000 2024", "DE89370400440532013000"),
+    ("account no. 1234 5678 90 was closed", "1234 5678 90"),
+    ("SSN 123 45 6789", "123 45 6789"),
+    ("account 12345678 was closed 2nd", "12345678"),
+    ("account 12345678 2nd notice", "12345678"),
+    ("account 12 was closed", None),
+])
+def test_grouped_identifiers(text, found):
+    assert [(text[a:b], k) for a, b, k in pii.find(text)] == ([(found, "account")] if found else [])
+
+
 @pytest.fixture(scope="module")
 def made_up_languages(spark):
     """Two made-up languages with their own syllables."""

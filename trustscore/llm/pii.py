@@ -8,7 +8,9 @@ anchors cost one scan and no pattern runs over whole texts.
 Kinds: ``email``; ``ip`` (four numbers of at most 255); ``card`` (14 to 19 digits that pass
 the Luhn check); ``phone`` (a plus and 10 to 15 digits); ``address`` (a URL that
 carries a user name); ``account`` (an identifier of at least 6 characters, a digit among
-them, right after its cue). The last two are left out where they overlap one of the others.
+them, right after its cue). Groups of an identifier may be parted by single spaces or hyphens: an IBAN
+ends where its country's length and its check digits say, others with the last group that has a digit and
+no small letters. The last two are left out where they overlap one of the others.
 
 Spans are in code points, the end exclusive, by start and then in the order of
 kinds above. A null or empty text has none.
@@ -37,7 +39,17 @@ _DOTTED = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _URL_USER = re.compile(r"://[^\s/@:]+(?::[^\s/@]*)?@[^\s<>\"]+")
-_AFTER_CUE = re.compile(r"(?:\s?(?:number|nr|no)\b\.?)?\s?[:=#]?\s?[\"']?((?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{6,})")
+_LEAD = r"(?:\s?(?:number|nr|no)\b\.?)?\s?[:=#]?\s?[\"']?"
+_AFTER_CUE = re.compile(_LEAD + r"((?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{6,})")
+_GROUP = r"(?=[A-Z]*[0-9])[A-Z0-9]++(?![A-Za-z0-9_])"
+_GROUPS_AFTER_CUE = re.compile(f"{_LEAD}({_GROUP}(?:[ -]{_GROUP})++)")
+_IBAN_AFTER_CUE = re.compile(_LEAD + r"(([A-Za-z]{2})[0-9]{2}(?:[ -]?[A-Za-z0-9]){11,30})")
+#: Characters of an IBAN by country.
+_IBAN_LENGTHS = {country: int(size) for size, countries in (line.split(":") for line in (
+    "15:NO", "16:BE", "18:DK FI FK FO GL NL SD", "19:MK SI", "20:AT BA EE KZ LT LU MN XK", "21:CH HR LI LV",
+    "22:BG BH CR DE GB GE IE ME RS VA", "23:AE GI IL IQ OM SO TL", "24:AD CZ ES MD PK RO SA SE SK TN VG", "25:LY PT ST",
+    "26:IS TR", "27:BI DJ FR GR IT MC MR SM", "28:AL AZ BY CY DO GT HN HU LB NI PL SV", "29:BR EG PS QA UA", "30:JO KW MU YE",
+    "31:MT SC", "32:LC", "33:RU")) for country in countries.split()}
 
 
 def luhn(digits: str) -> bool:
@@ -46,6 +58,27 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(d - 9 if d > 9 else d for d in double)) % 10 == 0
 
 
+def _iban(text: str, start: int, country: str) -> tuple[int, int] | None:
+    """The span of the IBAN that starts here, if its length and check digits are right."""
+    size = _IBAN_LENGTHS.get(country.upper())
+    m = size and re.compile(r"[A-Za-z0-9](?:[ -]?[A-Za-z0-9]){%d}(?![A-Za-z0-9_])" % (size - 1)).match(text, start)
+    if m:
+        plain = re.sub("[ -]", "", m[0])
+        if int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1:
+            return m.span()
+    return None
+
+
+def _identifier(text: str, at: int) -> tuple[int, int] | None:
+    """The span of the identifier after a cue that ends here."""
+    if (m := _IBAN_AFTER_CUE.match(text, at)) and (span := _iban(text, m.start(1), m[2])):
+        return span
+    found = [m.span(1)] if (m := _AFTER_CUE.match(text, at)) else []
+    if (m := _GROUPS_AFTER_CUE.match(text, at)) and sum(c.isalnum() for c in m[1]) >= 6:
+        found.append(m.span(1))
+    return max(found, key=lambda s: s[1], default=None)
+
+
 def _numbers(text: str, start: int, end: int) -> Iterator[tuple[int, int, str]]:
     """IP addresses, card and phone numbers in a stretch of digits and their separators."""
     for chain in _DOTTED.finditer(text, start, end):
@@ -105,8 +138,8 @@ def find(text: str | None) -> list[tuple[int, int, str]]:
                 while start and text[start - 1].isalpha():
                     start -= 1
                 more.append((start, m.end(), "address"))
-        elif m := _AFTER_CUE.match(text, at + 1):
-            more.append((*m.span(1), "account"))
+        elif span := _identifier(text, at + 1):
+            more.append((*span, "account"))
     by_place = lambda s: (s[0], KINDS.index(s[2]))
     base.sort(key=by_place)
     if not more:
