@@ -77,6 +77,19 @@ def test_edited_copies_around_the_threshold(spark):
     assert {r.id: r.component_id for r in found.collect()} == {i: c for i, (_, c) in expected.items()}
 
 
+def test_pairs_at_a_low_threshold_are_found(spark):
+    """Each pair shares 60 of 100 words and nothing with other pairs."""
+    rows = [(2 * p + side, " ".join(f"w{p}x{k}" for k in [*range(60), *range(60 + 20 * side, 80 + 20 * side)])) for p in range(300) for side in (0, 1)]
+    found = ngram_join.link(spark.createDataFrame(rows, "doc_id long, text string"), 1, 60)
+    assert {r.id: r.component_id for r in found.collect()} == {i: i - i % 2 for i, _ in rows}
+
+
+def test_tiles_miss_few_pairs_at_any_threshold():
+    for percent in range(1, 100):
+        tiles, rows = ngram_join.tiling(percent)
+        assert (1 - (percent / 100) ** rows) ** tiles <= 0.00001 * (1 + 1e-9)
+
+
 def test_odd_and_empty_tables(odd_docs, odd_rows, no_docs):
     found = ngram_join.link(odd_docs).collect()
     assert len(found) == len(odd_rows)

@@ -6,8 +6,9 @@ similarity of their sets reaches the threshold; linked documents form classes.
 1. *Signatures.* One pass over the texts makes a small row per document: size of the set,
    a hash of the set, a bitmap into which all n-grams are hashed, and tile keys made of minima of
    hashed n-grams. Documents with equal sets are one node from here on.
-2. *Tiles.* Nodes with an equal key and sizes that allow the similarity meet in a tile. Two sets at
-   the threshold miss each other in all tiles with a chance below 0.00001, closer ones with far less.
+2. *Tiles.* Nodes with an equal key and sizes that allow the similarity meet in a tile. The number of tiles
+   follows from the threshold: two sets at it miss each other in all tiles with a chance below 0.00001,
+   closer ones with far less.
 3. *Stars, then the rest.* Each node is first compared with one node of its tiles, then with one
    of another part. That joins groups of thousands of copies by a number of comparisons in proportion to
    their size. Then the remaining pairs of a tile that are not yet in one class are compared.
@@ -23,7 +24,9 @@ their id, whatever their texts. Null ids take no part.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,21 +37,37 @@ from trustscore.llm import hashing
 from trustscore.llm.components import components
 from trustscore.sources.sinks import work_path
 
-TILES, ROWS, WORDS64 = 20, 5, 16
-_FACTORS = np.random.default_rng(4).integers(0, 1 << 32, (2, TILES * ROWS, 1), dtype=np.uint32) | np.uint32(1)
+MISSED, MINIMA, WORDS64 = 0.00001, 100, 16
 _SIGNATURE = "id long, n long, set_hash binary, bitmap array<long>, tiles array<long>"
 
 
-def signature(shingles: np.ndarray) -> tuple[int, bytes, np.ndarray, np.ndarray]:
+@lru_cache
+def tiling(percent: int) -> tuple[int, int]:
+    """How many tiles, of how many minima each, miss a pair at the threshold with a chance of at most ``MISSED``.
+
+    More minima in a tile keep unlike sets apart: as many as ``MINIMA`` in all allow.
+    """
+    similarity = min(max(percent, 1), 99) / 100
+    tiles = lambda rows: math.ceil(math.log(MISSED) / math.log1p(-similarity**rows))
+    rows = max(r for r in range(1, MINIMA) if r == 1 or r * tiles(r) <= MINIMA)
+    return tiles(rows), rows
+
+
+@lru_cache
+def _factors(minima: int) -> np.ndarray:
+    return np.random.default_rng(4).integers(0, 1 << 32, (2, minima, 1), dtype=np.uint32) | np.uint32(1)
+
+
+def signature(shingles: np.ndarray, percent: int) -> tuple[int, bytes, np.ndarray, np.ndarray]:
     """Size, set hash, bitmap and tile keys of one set of n-gram hashes."""
-    low = shingles.astype(np.uint32)
-    least = np.full(TILES * ROWS, 0xFFFFFFFF, np.uint32)
+    low, (tiles, rows) = shingles.astype(np.uint32), tiling(percent)
+    factors, least = _factors(tiles * rows), np.full(tiles * rows, 0xFFFFFFFF, np.uint32)
     for i in range(0, len(low), 4096):
-        mixed = (low[i:i + 4096] ^ _FACTORS[1]) * _FACTORS[0]
+        mixed = (low[i:i + 4096] ^ factors[1]) * factors[0]
         least = np.minimum(least, (mixed ^ (mixed >> np.uint32(15))).min(axis=1))
-    bands = least.reshape(TILES, ROWS).astype(np.uint64)
-    keys = hashing.mix(np.arange(TILES, dtype=np.uint64) + np.uint64(1))
-    for k in range(ROWS):
+    bands = least.reshape(tiles, rows).astype(np.uint64)
+    keys = hashing.mix(np.arange(tiles, dtype=np.uint64) + np.uint64(1))
+    for k in range(rows):
         keys = hashing.mix(keys * np.uint64(31) + bands[:, k])
     bits = np.zeros(WORDS64 * 64, np.uint8)
     bits[(shingles >> np.uint64(40)) % np.uint64(len(bits))] = 1
@@ -56,7 +75,7 @@ def signature(shingles: np.ndarray) -> tuple[int, bytes, np.ndarray, np.ndarray]
     return len(shingles), total.tobytes(), np.packbits(bits, bitorder="little").view(np.int64), keys.view(np.int64)
 
 
-def signatures(docs: DataFrame, n: int, id_col: str, text_col: str) -> DataFrame:
+def signatures(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str) -> DataFrame:
     """One signature per document; size 0 and no tiles for documents without words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +84,7 @@ def signatures(docs: DataFrame, n: int, id_col: str, text_col: str) -> DataFrame
             ids, done = batch.column(0), 0
             for texts in hashing.slices(batch.column(1)):
                 words, at = hashing.words(texts)
-                rows = [signature(hashing.shingle_set(words[a:b], n)) if b > a else (0, None, [], [])
+                rows = [signature(hashing.shingle_set(words[a:b], n), percent) if b > a else (0, None, [], [])
                         for a, b in zip(at, at[1:])]
                 size, whole, bitmap, tiles = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
@@ -191,7 +210,7 @@ def link(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
     """
     spark = docs.sparkSession
     store = work_path(spark, "signatures")
-    signatures(docs, n, id_col, text_col).write.parquet(f"{store}/documents")
+    signatures(docs, n, percent, id_col, text_col).write.parquet(f"{store}/documents")
     made = spark.read.parquet(f"{store}/documents")
     sets = made.where("n > 0 and id is not null")
     (sets.groupBy("set_hash").agg(F.min_by(F.struct("id", "n", "bitmap", "tiles"), "id").alias("node")).select("set_hash", "node.*")
