@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trustscore.llm import bpe, decontaminate, kneser_ney, language, line_dedup, nearest, ngram_join, pii, repeats, token_files
+from trustscore.llm import bpe, decontaminate, kneser_ney, language, line_dedup, nearest, ngram_join, pii, repeats, token_files, whitening
 from trustscore.sources.sinks import work_path
 from trustscore.sources.tables import read_table
 
@@ -112,3 +112,14 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that occurred before: sizes and a digest."""
     cleaned = repeats.remove_repeats(read_table(spark, source_dir, "documents"), work_path(spark, "repeats"))
     return cleaned.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding in the 16 directions of largest variance, scaled to variance one."""
+    vectors = read_table(spark, source_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors)
+    at = F.posexplode("whitened").alias("at", "whitened")
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]).cast("array<double>")
+    return whitening.whiten(vectors, model).select("row.vec_id", "deviation", at).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), F.col("deviation").cast("long").alias("deviation"),
+        "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
