@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trustscore.llm import bpe, decontaminate, kneser_ney, language, line_dedup, nearest, ngram_join, pii, repeats, token_files, whitening
+from trustscore.llm import bpe, collocations, decontaminate, kneser_ney, language, line_dedup, nearest, ngram_join, pii, repeats, token_files, whitening
 from trustscore.sources.sinks import work_path
 from trustscore.sources.tables import read_table
 
@@ -123,3 +123,8 @@ def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     return whitening.whiten(vectors, model).select("row.vec_id", "deviation", at).select(
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), F.col("deviation").cast("long").alias("deviation"),
         "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def frequent_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two and three words of each language."""
+    return collocations.mine(read_table(spark, source_dir, "documents"), work_path(spark, "phrases"))
