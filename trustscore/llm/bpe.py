@@ -16,6 +16,7 @@ tokens written out in a text become their ids, as in the library.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,18 +35,17 @@ class ForcedBoundaryBpe(WordEncoder):
     def __init__(self, path: str):
         from tokenizers import models
 
-        super().__init__(path)
-        model = self.spec["model"]
+        super().__init__(path, room=40 << 20)
+        with open(path, encoding="utf-8") as f:
+            model = json.load(f)["model"]
         self.vocab = vocab = model["vocab"]
         merges = [tuple(m) for m in model["merges"]]
         self.end = end = model["end_of_word_suffix"] or ""
-        by_id = {i: t for t, i in (vocab | self.special).items()}
-        self.tokens = pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.string())
         bare = (t.removesuffix(end) + " " * t.endswith(end) for t in vocab)
         self.inner_pairs = {pair for t in bare for pair in zip(t, t[1:])}
         self._inner = models.BPE(vocab, merges)
         self._last = models.BPE(vocab, merges, end_of_word_suffix=end)
-        self._fragments = WordMemory(self._encode_fragment, 60_000)
+        self._fragments = WordMemory(self._encode_fragment, 16 << 20)
 
     def cut(self, piece: str) -> list[str]:
         """The piece cut wherever two bytes never meet inside a token."""
@@ -73,6 +73,15 @@ def load(path: str) -> ForcedBoundaryBpe:
     return ForcedBoundaryBpe(path)
 
 
+@lru_cache(maxsize=2)
+def load_tokens(path: str) -> pa.StringArray:
+    """The tokens of a tokenizer file by id, special ones included; all that decoding needs."""
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    by_id = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.string())
+
+
 def encode(text: Column, tokenizer: str) -> Column:
     """Token ids (array<int>) of a text column."""
 
@@ -97,7 +106,7 @@ def decode(ids: Column, tokenizer: str) -> Column:
     """The text of an array of token ids: the tokens joined by one space, special ones included."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = load(tokenizer).tokens
+        tokens = load_tokens(tokenizer)
         for lists in batches:
             parts = [lists[i:i + 500] for i in range(0, len(lists), 500)]
             yield pa.chunked_array([_joined(p, tokens) for p in parts], pa.string()).combine_chunks()

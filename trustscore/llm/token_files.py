@@ -75,8 +75,7 @@ def _file_system(path: str) -> tuple[fs.FileSystem, str]:
 def _library(path: str) -> tuple[WordMemory, int]:
     """Word ids by the tokenizers library, and the bytes an id needs."""
     encoder = WordEncoder(path)
-    highest = max([*encoder.spec["model"]["vocab"].values(), *encoder.special.values()])
-    return encoder.words, 2 if highest < 1 << 16 else 4
+    return encoder.words, 2 if encoder.highest_id < 1 << 16 else 4
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int,
