@@ -31,7 +31,7 @@ _WORD_GAPS = r"[\x20\x09.,;:!?\x0A-\x0D]+"
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _IS_GAP, _IS_BREAK = (np.isin(np.arange(256), list(signs)) for signs in (BLANK + BREAK, BREAK))
 #: Phrases that a task counts before it sends them on, and that a shard holds, repeated ones included.
-_TASK_PHRASES, _SHARD_PHRASES = 1 << 22, 1 << 22
+_TASK_PHRASES, _SHARD_PHRASES = 1 << 21, 1 << 22
 
 
 def _pieces(data: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
@@ -50,7 +50,7 @@ def _pieces(data: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         start = end
 
 
-def _words(texts: pa.Array, langs: pa.Array, size: int = 4 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _words(texts: pa.Array, langs: pa.Array, size: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashes of all words, told apart by language, and the number of the phrase that each stands in."""
     parts = [t.as_py() or b"" for t in texts.cast(pa.large_binary())]
     data = np.frombuffer((b"\n".join(parts) + b"\n").translate(_FOLD), np.uint8)
