@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trustscore.config import QualityConfig
 from trustscore.functions import parse_iso_date
-from trustscore.operators import history, investigate, profile, scoring
+from trustscore.operators import history, investigate, links, profile, references, scoring
 from trustscore.operators.checks import TableChecks
 from trustscore.operators.quarantine import quarantine, write_quarantine
 from trustscore.operators.roles import roles_table
@@ -152,6 +152,30 @@ def ship_before_order_check(spark: SparkSession, source_dir: str) -> DataFrame:
         "check_type", "total_rows", "bad_count", "bad_pct", "passed", "severity", "score")
 
 
+REFERENCES = [
+    references.Reference("payments", "payer_id", "shoppers", "customer_id"),
+    references.Reference("payments", "merchant", "merchants", "merchant_code"),
+    references.Reference("shop_orders", "customer_id", "shoppers", "customer_id"),
+    references.Reference("shop_orders", "product_id", "products", "product_id"),
+]
+
+
+def reference_integrity_check(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """Payments and orders that name a customer, merchant or product which does not exist.
+
+    The rows themselves are written below ``out``, one table per reference.
+    """
+    tabs = src.read_tables(spark, source_dir, ["payments", "shop_orders", "shoppers", "merchants", "products"])
+    references.write_orphans(tabs, REFERENCES, out or sinks.work_path(spark, "without-partner"))
+    return references.reference_checks(tabs, REFERENCES)
+
+
+def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers registered under several ids, linked through shared e-mail addresses or phone numbers."""
+    shared = {"email": F.lower(F.trim("email")), "phone": F.trim("phone")}
+    return links.identity_groups(_t(spark, source_dir, "shoppers"), "customer_id", shared).withColumnRenamed("id", "customer_id")
+
+
 # -- profiles -------------------------------------------------------------------------------------
 
 def null_stats(spark: SparkSession, source_dir: str) -> DataFrame:
