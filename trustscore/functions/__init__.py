@@ -215,6 +215,14 @@ def groupable_sql(c: str, data_type: T.DataType) -> str:
     return nan_to_null_sql(c, data_type)
 
 
+def short_key_sql(c: str) -> str:
+    """A text value to count distinct values by: long texts are replaced by a 128-bit hash, so that they are not shuffled.
+
+    The leading NUL keeps hashes apart from short texts that look like one.
+    """
+    return f"(CASE WHEN octet_length({c}) > 64 THEN concat('\\0', hex(xxhash64({c})), ':', hex(xxhash64(1, {c}))) ELSE {c} END)"
+
+
 def iso_date_sql(c: str) -> str:
     s = f"CAST({c} AS STRING)"
     return (f"CAST(CASE WHEN {s} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' "

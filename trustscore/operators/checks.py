@@ -278,10 +278,10 @@ class TableChecks:
         along through that expansion. The result is one number per column.
         """
         if self._distinct is None:
-            from trustscore.operators.profile import distinct_chunks
+            from trustscore.operators.profile import distinct_chunks, distinct_value_sql
             self._distinct = {}
             for chunk in distinct_chunks(self._distinct_columns()):
-                row = self.df.agg(*[F.expr(f"count(DISTINCT {groupable_sql(q(r.name), r.data_type)})")
+                row = self.df.agg(*[F.expr(f"count(DISTINCT {distinct_value_sql(r)})")
                                     .alias(_name(r, "distinct")) for r in chunk]).first()
                 self._distinct.update({r.name: int(row[_name(r, "distinct")]) for r in chunk})
         return self._distinct

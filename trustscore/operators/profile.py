@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trustscore.functions import (
-    blank_sql, col_ref, finite_sql, groupable_sql, missing_sql, nan_to_null_sql, pct_half_up, pct_sql, q,
+    blank_sql, col_ref, finite_sql, groupable_sql, missing_sql, nan_to_null_sql, pct_half_up, pct_sql, q, short_key_sql,
     sql_null, sql_str,
 )
 from trustscore.operators.roles import ColumnRole, column_roles
@@ -100,8 +100,8 @@ def distinct_value_sql(r: ColumnRole, opts: ProfileOptions = ProfileOptions()) -
     """The value whose distinct non-null count the profile reports (NaN and, optionally, blanks as null)."""
     c = q(r.name)
     if r.is_text and opts.blank_as_null:
-        return f"(CASE WHEN {blank_sql(c)} THEN NULL ELSE {c} END)"
-    return groupable_sql(c, r.data_type)
+        return f"(CASE WHEN {blank_sql(c)} THEN NULL ELSE {short_key_sql(c)} END)"
+    return short_key_sql(c) if r.is_text else groupable_sql(c, r.data_type)
 
 
 def distinct_aggregate_sql(roles: list[ColumnRole], opts: ProfileOptions = ProfileOptions()) -> list[str]:

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from trustscore.config import QualityConfig
 from trustscore.functions import parse_iso_date
-from trustscore.operators import history, investigate, links, profile, references, scoring
+from trustscore.operators import drift, history, investigate, links, profile, references, scoring
 from trustscore.operators.checks import TableChecks
 from trustscore.operators.quarantine import quarantine, write_quarantine
 from trustscore.operators.roles import roles_table
 from trustscore.sources import sinks, tables as src, uploads
+from trustscore.streaming import profile_store
 
 PROJECT_TABLES = ["payments", "shop_orders", "products", "merchants", "staff", "shoppers",
                   "check_history", "query_log", "upload_lines"]
@@ -525,14 +526,27 @@ def export_query_csv(spark: SparkSession, source_dir: str, out: str | None = Non
 
 # -- landings -------------------------------------------------------------------------------------
 
+def _summarised_payments(spark: SparkSession, source_dir: str, store: str | None) -> str:
+    """Summarise payments month by month of arrival. Returns the store's path."""
+    store = store or sinks.work_path(spark, "payments-profile")
+    profile_store.summarise_landings(_t(spark, source_dir, "payments"), "received_at", store)
+    return store
+
+
 def incremental_profile_merge(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Profile payments month by month of arrival into a stored profile, then read the merged profile."""
-    from trustscore.streaming.profile_store import merged_profile, update_profile_store
-    store = store or sinks.work_path(spark, "payments-profile")
-    df = _t(spark, source_dir, "payments")
-    update_profile_store(df, F.date_format("received_at", "yyyy-MM"), store)
-    return merged_profile(spark, store).select("column_name", "total_rows", "null_count", "min_value",
-                                               "max_value", "mean_value")
+    merged = profile_store.merged_profile(spark, _summarised_payments(spark, source_dir, store))
+    return merged.select("column_name", "total_rows", "null_count", "min_value", "max_value", "mean_value")
+
+
+def trailing_year_profile(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """For every month, the profile of the payments of the last twelve months, from monthly summaries."""
+    return profile_store.trailing_profile(spark, _summarised_payments(spark, source_dir, store))
+
+
+def monthly_profile_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How missing values and means of every payments column moved from one landing month to the next."""
+    return drift.monthly_drift(_t(spark, source_dir, "payments"), "received_at")
 
 
 # -- whole runs -----------------------------------------------------------------------------------
