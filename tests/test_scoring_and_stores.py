@@ -347,3 +347,43 @@ def test_files_with_clashing_names_all_come_back(spark, scratch):
     uploads = spark.createDataFrame(lines, "file_name string, line_no long, content binary")
     written = materialize_uploads(spark, uploads, f"{scratch}/staged", f"{scratch}/out").collect()
     assert sorted(spark.read.parquet(r["path"]).first()[0] for r in written) == [0, 1, 2, 3]
+
+
+def test_guard_accepts_hints_and_tables_named_like_functions(spark):
+    from trustscore.operators.sqlguard import is_read_only_query
+    allowed = ["SELECT /*+ BROADCAST(t) */ * FROM t", "SELECT * FROM t DISTRIBUTE BY a", "SELECT * FROM t CLUSTER BY a", "SELECT 'reflect(' FROM t",
+               "WITH reflect (a) AS (SELECT 1) SELECT a FROM reflect", "WITH reflect AS (SELECT 1) SELECT * FROM reflect"]
+    refused = ["SELECT reflect('java.lang.System', 'exit', 0)", "SELECT reflect ('a', 'b') AS (x)", "WITH t AS (SELECT java_method('a', 'b')) SELECT * FROM t",
+               "INSERT INTO t SELECT /*+ COALESCE(1) */ 1", "SELECT 1, `reflect`('a', 'b')"]
+    assert [t for t in allowed if not is_read_only_query(spark, t)] == []
+    assert [t for t in refused if is_read_only_query(spark, t)] == []
+
+
+def test_values_are_never_part_of_the_query(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from trustscore.operators.sqlguard import answer_query
+    # Made-up values, one of them written like an attack.
+    t = spark.createDataFrame([(1, "x' OR '1'='1"), (2, "b")], "id long, s string")
+    ask = lambda text, **args: [r[0] for r in answer_query(spark, text, args, {"t": t}).collect()]
+    assert ask("SELECT id FROM t WHERE s = :s", s="x' OR '1'='1") == [1]
+    assert ask("SELECT id FROM t WHERE s = :s", s="DROP TABLE t") == []
+    with pytest.raises(AnalysisException):
+        ask("SELECT id FROM t WHERE s = :s AND id > :least", s="b")
+    with pytest.raises(ValueError):
+        ask("INSERT INTO t SELECT :s, 'a'", s=1)
+
+
+def test_long_results_are_numbered_across_tasks(spark, scratch, monkeypatch):
+    from trustscore.operators import sqlguard
+    monkeypatch.setattr(sqlguard, "ONE_TASK_ROWS", 5)
+    t = spark.range(1000).selectExpr("id").repartition(6)
+    log = spark.createDataFrame([(1, "SELECT id FROM t ORDER BY id", 700), (2, "SELECT id FROM t", 2000), (3, "SELECT id FROM t ORDER BY id", 5)],
+                                "query_id long, sql_text string, max_rows long")
+    rows = {}
+    for r in sqlguard.run_logged_queries(spark, log, {"t": t}, f"{scratch}/long").collect():
+        rows.setdefault(r.query_id, []).append((r.row_no, r.row_json))
+    number = lambda n: [(i + 1, '{"id":%d}' % i) for i in range(n)]
+    assert sorted(rows[1]) == number(700) and sorted(rows[3]) == number(5)
+    assert sorted(i for i, _ in rows[2]) == list(range(1, 1001)) and len({v for _, v in rows[2]}) == 1000

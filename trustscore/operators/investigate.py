@@ -165,3 +165,17 @@ def rule_violations(df: DataFrame, rules: dict[str, Column], key: list[str]) ->
 
 
 STRING = T.StringType()
+
+
+def value_formats(df: DataFrame) -> DataFrame:
+    """The formats in which each text column's values are written, all columns in one pass.
+
+    A format keeps white space and signs; each run of letters becomes ``A`` and each run of the digits 0-9 becomes ``9``. Null values
+    have the format null. ``example`` is the smallest value in byte order.
+    """
+    total = df.count()
+    texts = F.inline(F.array(*[F.struct(F.lit(f.name).alias("column_name"), col_ref(f.name).alias("value"))
+                               for f in df.schema.fields if isinstance(f.dataType, T.StringType)]))
+    form = F.regexp_replace(F.regexp_replace("value", r"\p{L}+", "A"), "[0-9]+", "9")
+    found = df.select(texts).groupBy("column_name", form.alias("format")).agg(F.count("*").alias("value_rows"), F.min("value").alias("example"))
+    return found.select("column_name", "format", "value_rows", pct_half_up(F.col("value_rows"), F.lit(total)).alias("row_pct"), "example")

@@ -440,6 +440,12 @@ def payments_quarantine(spark: SparkSession, source_dir: str, out: str | None =
     return spark.read.parquet(out).select("transaction_id", "received_at", "status", "reasons")
 
 
+def value_format_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Formats of every text column of payments and of the customer export, to spot mixed ones."""
+    parts = [investigate.value_formats(_t(spark, source_dir, n)).select(F.lit(n).alias("table_name"), "*") for n in ("payments", "shoppers")]
+    return parts[0].union(parts[1])
+
+
 # -- uploads --------------------------------------------------------------------------------------
 
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -508,6 +514,22 @@ def sql_guard(spark: SparkSession, source_dir: str) -> DataFrame:
     return guard_queries(spark, _t(spark, source_dir, "query_log"))
 
 
+SEGMENT_PAYMENTS = """
+SELECT m.merchant_code, m.merchant_name, count(*) AS payment_rows, sum(p.amount) AS amount_sum
+FROM payments p JOIN merchants m ON p.merchant = m.merchant_code
+WHERE m.segment = :segment AND p.amount >= :min_amount AND NOT isnan(p.amount) AND p.received_at >= :since
+GROUP BY m.merchant_code, m.merchant_name
+"""
+
+
+def query_with_parameters(spark: SparkSession, source_dir: str, segment: str = "Travel", min_amount: float = 1000.0,
+                          since: _dt.date = _dt.date(2025, 1, 1)) -> DataFrame:
+    """Large payments to the merchants of a segment since a day, by one query whose values are passed beside its text."""
+    from trustscore.operators.sqlguard import answer_query
+    args = {"segment": segment, "min_amount": min_amount, "since": since}
+    return answer_query(spark, SEGMENT_PAYMENTS, args, src.read_tables(spark, source_dir, ["payments", "merchants"]))
+
+
 def run_logged_queries(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """Run every accepted logged query over the source's tables with its row limit."""
     from trustscore.operators.sqlguard import run_logged_queries as run
