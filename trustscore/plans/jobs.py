@@ -437,7 +437,7 @@ def payments_quarantine(spark: SparkSession, source_dir: str, out: str | None =
     out = out or sinks.work_path(spark, "payments-quarantine")
     result = quarantine(_t(spark, source_dir, "payments"), payment_rules())
     write_quarantine(result, out)
-    return spark.read.parquet(out).select("transaction_id", "received_at", "status", "reasons")
+    return sinks.read_stored(spark, out, result.schema).select("transaction_id", "received_at", "status", "reasons")
 
 
 def value_format_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -498,9 +498,12 @@ def materialize_uploads(spark: SparkSession, source_dir: str, out: str | None =
 
 
 def profile_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Column profile of every CSV file of a folder, each file read as its own typed table."""
+    """Column profile of every CSV file of a folder, each file read as its own typed table. No files give no rows."""
     from trustscore.sources.csv_files import read_csv_folder
     tabs = read_csv_folder(spark, folder)
+    if not tabs:
+        return spark.createDataFrame([], "table_name string, column_name string, ordinal int, data_type string, total_rows long, null_count long, "
+                                         "null_pct double, distinct_count long, min_value double, max_value double, mean_value double")
     prof = profile.profile_tables(tabs)
     return prof.select("table_name", "column_name", "ordinal", "data_type", "total_rows", "null_count", "null_pct",
                        "distinct_count", "min_value", "max_value", "mean_value")

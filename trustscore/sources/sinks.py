@@ -115,6 +115,15 @@ def complete_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
                   and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
 
 
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A stored table with its schema; no rows where nothing was written yet."""
+    jvm = spark.sparkContext._jvm
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    if not where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_version(df: DataFrame, root: str, version: int) -> str:
     """Write one complete version of a small table under ``root/v=<version>``."""
     path = f"{root.rstrip('/')}/v={version:08d}"
