@@ -25,31 +25,35 @@ from trustscore.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents whose language is clear."""
+    """Documents whose language is clear; in a corpus without any labelled language, all documents with letters."""
     dictionaries = language.fit_dictionaries(docs)
+    if not dictionaries:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     row = docs.select(F.struct("*").alias("row"), language.identify(F.col("text"), dictionaries).alias("found"))
     return row.where(~F.col("found.rejected")).select("row.*")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without the lines that other documents hold too; ``n_chars`` follows the text."""
-    cleaned = line_dedup.dedup_lines(docs)
-    left = cleaned.where((F.col("line_dedup.n_dropped") == 0) | (F.btrim("text", F.lit(line_dedup.WHITE_SPACE)) != ""))
-    return left.select(*[F.char_length("text").cast(t).alias(c) if c == "n_chars" else F.col(f"`{c}`") for c, t in docs.dtypes])
+    row = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    left = line_dedup.dedup_lines(row).where((F.col("line_dedup.n_dropped") == 0) | (F.btrim("text", F.lit(line_dedup.WHITE_SPACE)) != ""))
+    changed = {"text": F.col("text"), "n_chars": F.char_length("text")}
+    return left.select(*[(changed[c].cast(t) if c in changed else F.col(f"row.`{c}`")).alias(c) for c, t in docs.dtypes])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of near copies. Of rows with equal ids one stays; rows without an id stay."""
+    """One document of each group of near copies. Of rows with equal ids the smallest one stays; rows without an id stay."""
     classes = ngram_join.link(docs)
-    copies = classes.where("id <> component_id").select(F.col("id").alias("_copy")).distinct()
-    left = docs.join(copies, docs.doc_id == F.col("_copy"), "left_anti")
-    return left.where("doc_id is not null").dropDuplicates(["doc_id"]).union(left.where("doc_id is null"))
+    copies = classes.where("id <> component_id").select(F.struct("id").alias("copy")).distinct()
+    left = docs.select(F.struct("*").alias("row")).join(copies, F.col("row.doc_id") == F.col("copy.id"), "left_anti")
+    own = left.where("row.doc_id is not null").groupBy("row.doc_id").agg(F.min("row").alias("row")).select("row.*")
+    return own.union(left.where("row.doc_id is null").select("row.*"))
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = decontaminate.find_leaks(docs, read_table(spark, source_dir, "benchmark")).select(F.col("id").alias("_leak")).distinct()
-    return docs.join(leaks, docs.doc_id.eqNullSafe(F.col("_leak")), "left_anti")
+    leaks = decontaminate.find_leaks(docs, read_table(spark, source_dir, "benchmark")).select(F.struct("id").alias("leak")).distinct()
+    return docs.select(F.struct("*").alias("row")).join(leaks, F.col("row.doc_id").eqNullSafe(F.col("leak.id")), "left_anti").select("row.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -29,3 +29,14 @@ def test_odd_and_empty_tables(spark, odd_docs, no_docs, rows):
     docs = odd_docs if rows == "odd" else no_docs
     for name, stage in pipeline.STAGES:
         assert (stage(spark, docs, folder).count() > 0) == (rows == "odd"), name
+
+
+def test_unlabelled_documents_and_clashing_columns(spark, odd_docs):
+    from pyspark.sql import functions as F
+    folder = str(data_root() / "sf0.001")
+    names = ["line_dedup", "_copy", "_leak", "row", "copy", "leak", "id"]
+    docs = odd_docs.select("doc_id", "text", F.lit(None).cast("string").alias("lang"), *[F.lit(n).alias(n) for n in names])
+    for name, stage in pipeline.STAGES[:-1]:
+        left = stage(spark, docs, folder)
+        assert left.columns == docs.columns and left.count() > 5, name
+        assert {tuple(r[3:]) for r in left.collect()} == {tuple(names)}, name

@@ -44,17 +44,19 @@ def fit_dictionaries(docs: DataFrame, text_col: str = "text", lang_col: str = "l
 
     The sample is the ``docs_per_language`` documents of each language with the
     smallest hashes, ``chars_per_doc`` characters of each. It is bounded by the parameters
-    at any size of the corpus, and only it reaches the driver.
+    at any size of the corpus, and only it reaches the driver. More than ``max_languages`` labels raise.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id", "text"), "id")
     labelled = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"),
                            F.substring(text_col, 1, chars_per_doc).alias("text"))
     sample = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
               .withColumn("n", F.row_number().over(order)).where(F.col("n") <= docs_per_language)
-              .orderBy("lang", "n").limit(max_languages * docs_per_language))
+              .orderBy("lang", "n"))
     texts: dict[str, list[str]] = {}
     for r in sample.select("lang", "text").toLocalIterator():
         texts.setdefault(r["lang"], []).append(r["text"])
+        if len(texts) > max_languages:
+            raise ValueError(f"more than {max_languages} languages: are these labels languages?")
     found = {lang: b" " + distinct_words(" ".join(t))[:dictionary_bytes] + b" " for lang, t in texts.items()}
     return {lang: d for lang, d in found.items() if d.strip()}
 
@@ -74,7 +76,7 @@ def _compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list:
 
 def classify(text: str | None, compressors: list, min_margin: float) -> tuple[str, float, bool]:
     """Language, score (0 to 1: how much longer the runner-up is) and whether to reject."""
-    words = distinct_words(text) if text else b""
+    words = distinct_words(text) if text and any(map(str.isalpha, text)) else b""
     if not words or not compressors:
         return UNKNOWN, 0.0, True
     blocks = [b" " + words[i:i + BLOCK] + b" " for i in range(0, len(words), BLOCK)]
