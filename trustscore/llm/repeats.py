@@ -4,12 +4,13 @@ A byte goes if it lies in a string of ``length`` bytes that also starts earlier:
 a smaller id, or further up in the same one. The result is that of sorting all suffixes
 of the corpus, but works on hashes that any number of tasks can count apart:
 
-1. Every window of ``length`` bytes is marked by the smallest hash among the short strings in it. Neighbouring
-   windows mostly share their mark and form a *run*; equal windows have equal marks. Each run is
-   reduced to one hash, which is about one for 35 bytes of text.
-2. Of equal runs the first one stays, and the later ones are repeats as a whole. Runs that share a mark but
-   differ (the edges of repeated passages) are compared window by window.
-3. A last pass over the texts looks both tables up and removes what occurred before.
+1. Every window of ``length`` bytes is marked by the short string in it that has the smallest hash (the first such one).
+   Neighbouring windows mostly share their mark and form a *run*, which is about one for 35 bytes of text; equal windows have equal
+   marks at equal places. Each run is reduced to one hash. Of equal runs the first one stays, and the later ones are repeats as a whole.
+2. Different runs can only share a window if they also share the mark with half of what a window has beside it, on one
+   side or the other. These longer strings are counted too. Runs that share one with a different run (the edges of repeated
+   passages) are compared window by window; all others are done.
+3. A last pass over the texts looks the tables up and removes what occurred before.
 
 Tables are sorted files mapped into memory (see ``hash_store``). A passage that a third of all documents
 share is one entry from each task.
@@ -31,8 +32,9 @@ from pyspark.sql import functions as F
 from trustscore.llm import hash_store, hashing
 
 MARK = 32
-_HALF = np.uint64(32)
-_PACKED = "bucket int, keys binary, docs binary, places binary, counts binary"
+_PLACE = np.uint64((1 << 28) - 1)  # low bits that hold a mark's place, to find the first of equal marks
+RUNS, SIDES, WINDOWS = range(3)
+_PACKED = "kind int, bucket int, keys binary, docs binary, places binary, counts binary"
 _LAST = np.iinfo(np.int64).max
 
 
@@ -55,36 +57,27 @@ class Windows:
         self.starts = self.ends - [len(p) for p in parts]
         self.ids = ids.fill_null(_LAST).to_numpy(zero_copy_only=False)
         self.total, self.inverse = hashing.prefix_hashes(self.data)
-        self.start = self.stop = self.key = self.mark = np.zeros(0, np.int64)
+        self.start = self.stop = self.key = np.zeros(0, np.int64)
+        self.sides = [(np.zeros(0, bool), np.zeros(0, np.uint64))] * 2
         if len(self.data) < length:
             return
-        self.mark = mark = _smallest(self._short(), length - MARK + 1)
+        at = np.arange(len(self.data) - MARK + 1)
+        short = (self.string_hash(at, MARK) & ~_PLACE) | (at.astype(np.uint64) & _PLACE)
+        mark = _smallest(short, length - MARK + 1) & _PLACE
         valid = np.zeros(len(mark) + 1, np.int8)
         long = self.ends - self.starts >= length
         valid[self.starts[long]] += 1
         valid[self.ends[long] - length + 1] -= 1
         inside = np.cumsum(valid[:-1], dtype=np.int8).astype(bool)
         first = inside & (np.diff(mark, prepend=~mark[:1]) != 0) | (np.diff(inside.astype(np.int8), prepend=0) == 1)
-        self.start = np.flatnonzero(first)
-        last = inside & np.append(first[1:] | ~inside[1:], True)
-        self.stop = np.flatnonzero(last) + 1
-        own = hashing.mix(self.string_hash(self.start, self.stop - self.start + length - 1) + (self.stop - self.start).astype(np.uint64))
-        self.key = (mark[self.start] >> _HALF << _HALF) | (own >> _HALF)
-
-    def _short(self) -> np.ndarray:
-        """Hashes of all short strings, of which the smallest mark windows."""
-        return self.string_hash(np.arange(len(self.data) - MARK + 1), MARK)
-
-    def holds_mark_twice(self) -> np.ndarray:
-        """Whether each run has two equal marking strings (a mask); only such a run can repeat itself."""
-        if not len(self.start):
-            return np.zeros(0, bool)
-        short, reach = self._short(), self.length - MARK
-        marks = np.flatnonzero(short == ~_smallest(~np.pad(self.mark, reach), reach + 1))
-        # Within a run, no other window's marking string lies between two equal ones.
-        twins = np.flatnonzero(short[marks[1:]] == short[marks[:-1]])
-        second = np.append(marks[twins + 1], len(self.data))
-        return second[np.searchsorted(marks[twins], self.start)] < self.stop + reach
+        self.start = start = np.flatnonzero(first)
+        self.stop = stop = np.flatnonzero(inside & np.append(first[1:] | ~inside[1:], True)) + 1
+        self.key = hashing.mix(self.string_hash(start, stop - start + length - 1) + (stop - start).astype(np.uint64))
+        place = start + ((mark[start] - start.astype(np.uint64)) & _PLACE).astype(np.int64)
+        half = (length - MARK + 1) // 2
+        before, after = place - half >= start, place + MARK + half <= stop - 1 + length
+        self.sides = [(before, self.string_hash(np.where(before, place - half, 0), MARK + half)),
+                      (after, ~self.string_hash(np.where(after, place, 0), MARK + half))]
 
     def string_hash(self, at: np.ndarray, size: int | np.ndarray) -> np.ndarray:
         """Hashes of the strings of ``size`` bytes that start at ``at``."""
@@ -111,50 +104,44 @@ def _first(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, counts: np.nd
     return [keys[at], docs[order][at], places[order][at], np.add.reduceat(counts[order], at) if len(at) else counts]
 
 
-def _packed(entries: list[np.ndarray], bits: int) -> pa.RecordBatch:
+def _packed(kind: int, entries: list[np.ndarray], bits: int) -> pa.RecordBatch:
     at = hash_store.edges(entries[0], bits)
     used = np.flatnonzero(np.diff(at))
     types = ("<u8", "<i8", "<u4", "<u4")
     cut = [pa.array([x[at[b]:at[b + 1]].astype(t).tobytes() for b in used], pa.binary()) for x, t in zip(entries, types)]
-    return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), *cut], ["bucket", "keys", "docs", "places", "counts"])
+    return pa.RecordBatch.from_arrays([pa.array(np.full(len(used), kind), pa.int32()), pa.array(used, pa.int32()), *cut],
+                                      ["kind", "bucket", "keys", "docs", "places", "counts"])
 
 
-def _table(packed: DataFrame, folder: str, runs: bool) -> tuple[tuple[int, str], ...]:
-    """Merge packed entries by range and save those that matter later. Returns the files."""
+def _tables(packed: DataFrame, folder: str) -> tuple[tuple[int, int, str], ...]:
+    """Merge packed entries by kind and range, and save those that occur more than once. Returns the files."""
 
-    def save(bucket: int, parts: list[tuple]) -> tuple[int, str] | None:
+    def save(own: tuple[int, int], parts: list[tuple]) -> tuple[int, int, str] | None:
         columns = [np.concatenate([np.frombuffer(p, t) for p in c]) for c, t in zip(zip(*parts), ("<u8", "<i8", "<u4", "<u4"))]
-        keys, docs, places, counts = _first(*columns[:3], columns[3].astype(np.int64))
-        differ = np.zeros(len(keys), np.int64)
-        keep = counts > 1
-        if runs:
-            mark = keys >> _HALF
-            same = np.append(False, mark[1:] == mark[:-1])
-            differ = (same | np.append(same[1:], False)).astype(np.int64)
-            keep |= differ > 0
-        return (bucket, hash_store.save(folder, keys[keep], docs[keep], places[keep], differ[keep])) if keep.any() else None
+        merged = _first(*columns[:3], columns[3].astype(np.int64))
+        keep = merged[3] > 1
+        return (*own, hash_store.save(folder, *(x[keep] for x in merged))) if keep.any() else None
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, parts, files = None, [], []
         for batch in batches:
-            for bucket, *row in zip(*(c.to_pylist() for c in batch.columns)):
-                if bucket != own and parts:
+            for kind, bucket, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if (kind, bucket) != own and parts:
                     files.append(save(own, parts))
                     parts = []
-                own = bucket
+                own = kind, bucket
                 parts.append(row)
         files += [save(own, parts)] if parts else []
-        files = [f for f in files if f]
-        yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in files], pa.int32()), pa.array([f[1] for f in files], pa.string())],
-                                         ["bucket", "name"])
+        columns = zip(*(f for f in files if f)) if any(files) else [[]] * 3
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.string()))], ["kind", "bucket", "name"])
 
-    ranges = packed.repartition("bucket").sortWithinPartitions("bucket")
-    return tuple((r.bucket, r.name) for r in ranges.mapInArrow(write, "bucket int, name string").collect())
+    ranges = packed.repartition("kind", "bucket").sortWithinPartitions("kind", "bucket")
+    return tuple(map(tuple, ranges.mapInArrow(write, "kind int, bucket int, name string").collect()))
 
 
-@lru_cache(maxsize=2)
-def _open(folder: str, bits: int, files: tuple[tuple[int, str], ...]) -> hash_store.Table:
-    return hash_store.Table(folder, bits, dict(files))
+@lru_cache(maxsize=6)
+def _open(folder: str, bits: int, files: tuple[tuple[int, int, str], ...], kind: int) -> hash_store.Table:
+    return hash_store.Table(folder, bits, {b: name for k, b, name in files if k == kind})
 
 
 def _before(found: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -182,32 +169,33 @@ def remove_repeats(docs: DataFrame, path: str, length: int = 100, id_col: str =
 
     def run_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for w in parts(batches):
-            # A run that may repeat itself gets a second entry that differs, so that its windows are compared one by one.
-            twice = w.holds_mark_twice()
-            at = np.concatenate([w.start, w.start[twice]])
-            keys = np.concatenate([w.key, w.key[twice] ^ np.uint64(0xFFFFFFFF)]).astype(np.uint64)
-            yield _packed(_first(keys, *w.place(at), np.ones(len(at), np.int64)), bits)
+            yield _packed(RUNS, _first(w.key.astype(np.uint64), *w.place(w.start), np.ones(len(w.start), np.int64)), bits)
+            keys, counts = np.unique(np.concatenate([side[has] for has, side in w.sides]), return_counts=True)
+            none = np.zeros(len(keys), np.int64)
+            yield _packed(SIDES, [keys, none, none, counts], bits)
 
-    runs = _table(rows.mapInArrow(run_entries, _PACKED), folder, True)
+    runs = _tables(rows.mapInArrow(run_entries, _PACKED), folder)
 
     def judged(w: Windows) -> tuple[np.ndarray, np.ndarray]:
         """Masks of the runs that repeat an earlier one, and of the others whose windows need a look."""
-        found = _open(folder, bits, runs).find(w.key.astype(np.uint64), 3, -1)
-        repeats = _before(found, *w.place(w.start))
-        return repeats, ~repeats & (found[:, 2] == 1)
+        found = _open(folder, bits, runs, RUNS).find(w.key.astype(np.uint64), 3, -1)
+        repeats, look = _before(found, *w.place(w.start)), np.zeros(len(w.start), bool)
+        for has, side in w.sides:  # found more often than the run itself: in a different run too
+            look[has] |= _open(folder, bits, runs, SIDES).find(side[has], 3)[:, 2] > np.maximum(found[has, 2], 1)
+        return repeats, ~repeats & look
 
     def window_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for w in parts(batches):
             at = w.windows(judged(w)[1])
-            yield _packed(_first(w.string_hash(at, length), *w.place(at), np.ones(len(at), np.int64)), bits)
+            yield _packed(WINDOWS, _first(w.string_hash(at, length), *w.place(at), np.ones(len(at), np.int64)), bits)
 
-    windows = _table(rows.mapInArrow(window_entries, _PACKED), folder, False)
+    windows = _tables(rows.mapInArrow(window_entries, _PACKED), folder)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for w in parts(batches):
             repeats, look = judged(w)
             at = w.windows(look)
-            at = at[_before(_open(folder, bits, windows).find(w.string_hash(at, length), 3, -1), *w.place(at))]
+            at = at[_before(_open(folder, bits, windows, WINDOWS).find(w.string_hash(at, length), 3, -1), *w.place(at))]
             step = np.zeros(len(w.data) + length + 1, np.int32)
             np.add.at(step, np.concatenate([w.start[repeats], at]), 1)
             np.add.at(step, np.concatenate([w.stop[repeats] - 1, at]) + length, -1)
