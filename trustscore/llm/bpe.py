@@ -35,7 +35,7 @@ class ForcedBoundaryBpe(WordEncoder):
     def __init__(self, path: str):
         from tokenizers import models
 
-        super().__init__(path, room=40 << 20)
+        super().__init__(path, size=93_000)
         with open(path, encoding="utf-8") as f:
             model = json.load(f)["model"]
         self.vocab = vocab = model["vocab"]
@@ -45,7 +45,7 @@ class ForcedBoundaryBpe(WordEncoder):
         self.inner_pairs = {pair for t in bare for pair in zip(t, t[1:])}
         self._inner = models.BPE(vocab, merges)
         self._last = models.BPE(vocab, merges, end_of_word_suffix=end)
-        self._fragments = WordMemory(self._encode_fragment, 16 << 20)
+        self._fragments = WordMemory(self._encode_fragment, 37_000)
 
     def cut(self, piece: str) -> list[str]:
         """The piece cut wherever two bytes never meet inside a token."""

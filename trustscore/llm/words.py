@@ -30,17 +30,14 @@ def space_split(text: str) -> list[str]:
 class WordMemory(dict):
     """word -> token ids (see ``pack``), computed on first use.
 
-    Holds two generations of about ``room / 2`` bytes each: when the current one is
+    Holds two generations of at most ``size`` words, about 215 bytes each: when the current one is
     full it becomes the old one, and words still in use move over. Frequent
     words stay, memory stays bounded, and results never depend on it.
     """
 
-    #: What a word takes beside its letters and ids.
-    ENTRY = 200
-
-    def __init__(self, encode: Callable[[str], bytes], room: int):
+    def __init__(self, encode: Callable[[str], bytes], size: int):
         super().__init__()
-        self._encode, self._room, self._used, self._old = encode, room, 0, {}
+        self._encode, self._size, self._old = encode, size, {}
 
     def __missing__(self, word: str) -> bytes:
         ids = self._old.get(word)
@@ -48,11 +45,10 @@ class WordMemory(dict):
             ids = self._encode(word)
         if len(word) > 200:
             return ids
-        if self._used > self._room // 2:
-            self._old, self._used = dict(self), 0
+        if len(self) >= self._size:
+            self._old = dict(self)
             self.clear()
         self[word] = ids
-        self._used += self.ENTRY + len(word) + len(ids)
         return ids
 
     def text_ids(self, text: str | None) -> bytes:
@@ -66,10 +62,10 @@ class WordEncoder:
     The file's model is a byte-level BPE that lower-cases, splits by one pattern that never keeps
     white space (so words can be encoded one by one) and has no post-processing. Words of Latin-1 letters
     and signs have a short way: they are split here, and only their pieces go to the library's model.
-    ``words`` holds the ids of words seen before, in at most ``room`` bytes.
+    ``words`` holds the ids of words seen before, twice ``size`` at most.
     """
 
-    def __init__(self, path: str, room: int = 128 << 20):
+    def __init__(self, path: str, size: int = 300_000):
         import regex
         from tokenizers import Tokenizer, pre_tokenizers
 
@@ -84,7 +80,7 @@ class WordEncoder:
         self._piece = regex.compile(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split"))
         alphabet = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._bytes = {c: alphabet.pre_tokenize_str(chr(c))[0][0] for c in range(128, 256)}
-        self.words = WordMemory(self.encode_word, room)
+        self.words = WordMemory(self.encode_word, size)
 
     def encode_piece(self, piece: str) -> bytes:
         """Ids of one piece of a word, in the alphabet of bytes."""
