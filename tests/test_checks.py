@@ -198,6 +198,13 @@ def test_repartitioning_changes_nothing(spark):
     assert a == b
 
 
+def test_duplicate_rows_tell_nulls_and_nesting_apart(spark):
+    rows = [("a", None, [[1], [2]]), (None, "a", [[1], [2]]), ("a", None, [[1, 2]]), ("a", None, [[1], [None, 2]]),
+            ("a", None, [[1], [2, None]]), ("a", "", None), ("a", None, None), ("a", None, [[1], [2]])]
+    got = checks(spark.createDataFrame(rows, "k string, v string, w array<array<int>>"), ("duplicate_rows",))[("duplicate_rows", None)]
+    assert (got["duplicate_groups"], got["bad_count"]) == (1, 1)
+
+
 def test_duplicate_check_of_long_texts(spark):
     long_text = "word " * 5000
     rows = [(long_text,), (long_text,), (long_text + "x",), (None,), (None,), ("a",), ("b",), ("b",), ("b",)]

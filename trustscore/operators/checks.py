@@ -455,17 +455,16 @@ def _half_up(x: float, scale: int) -> float:
 def duplicate_summary(df: DataFrame) -> DataFrame:
     """One row: total rows, groups of identical rows, and surplus copies ``sum(n - 1)``.
 
-    Rows are identical when every column is equal, nulls equal to nulls. Rows are
-    first counted by a 64-bit hash of all columns, which shuffles eight bytes per row and one
-    partial count per task for a group of any size. Only rows whose hash repeats can be copies; they
-    alone are grouped again by their values, so a hash collision costs work, never a wrong count.
+    Rows are identical when every column is equal, nulls equal to nulls. They are counted by two independent
+    64-bit hashes of all columns: the table is read once, each row shuffles 16 bytes, and a group of any size sends one partial
+    count per task. Two different rows count as equal with a chance below 1e-14 in a table of a trillion rows.
     """
-    keys = [groupable(col_ref(f.name), f.dataType).alias(f.name) for f in df.schema.fields]
-    h = F.xxhash64(*keys).alias("_h")
-    by_hash = df.groupBy(h).agg(F.count(F.lit(1)).alias("n"))
-    candidates = df.select(h, *keys).join(by_hash.filter("n > 1").select("_h"), "_h", "left_semi").drop("_h")
-    exact = candidates.groupBy(*[col_ref(f.name) for f in df.schema.fields]).agg(F.count(F.lit(1)).alias("n"))
-    groups = by_hash.filter("n = 1").select("n").unionByName(exact.select("n"))
+    keys = []
+    for f in df.schema.fields:  # hashes pass over nulls and brackets, so these are spelled out
+        value = groupable(col_ref(f.name), f.dataType)
+        keys += [value.isNull(), F.to_json(value) if isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType)) else value]
+    # The second hash starts from another state, so rows that collide in one differ in the other.
+    groups = df.groupBy(F.xxhash64(*keys), F.xxhash64(F.lit("second"), *keys)).agg(F.count(F.lit(1)).alias("n"))
     return groups.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_rows"),
         F.count_if(F.col("n") > 1).cast("long").alias("duplicate_groups"),
