@@ -205,3 +205,22 @@ def test_decontamination_finds_copies_with_replaced_words(spark, odd_docs, no_do
     assert decontaminate.find_leaks(odd_docs, items_df).count() == 0
     assert decontaminate.find_leaks(no_docs, items_df).count() == 0
     assert decontaminate.find_leaks(docs_df, items_df.limit(0)).count() == 0
+
+
+def test_short_items_match_word_for_word(spark):
+    rng = random.Random(8)
+    say = lambda n: " ".join(rng.choices("abc", k=n))
+    docs = [(i, say(rng.choice([1, 2, 3, 30]))) for i in range(60)] + [(60, None), (61, "")]
+    items = [(i, say(1 + i % 7)) for i in range(40)] + [(40, None), (41, " ?! ")]
+    leaks = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, text string"), min_phrase=4).collect()
+    holds = lambda text, item: text == item if len(item.split()) < 4 else f" {item} " in f" {text} "
+    want = {(d, i) for d, text in docs for i, item in items[:40] if text and holds(text, item)}
+    assert {(r.id, r.item_id) for r in leaks} == want and len(leaks) == len(want) > 40
+    assert all(r.n_matched == r.n_words for r in leaks)
+
+
+def test_common_words_fill_a_small_dictionary(spark):
+    docs = spark.createDataFrame([(i, "xx", f"often {'seldom' if i % 2 else 'some'} {'x' * (i + 1)}") for i in range(9)] + [(9, "yy", "often " * 9999 + "end")],
+                                 "doc_id long, lang string, text string")
+    assert language.fit_dictionaries(docs, dictionary_bytes=11) == {"xx": b" some often ", "yy": b" often end "}

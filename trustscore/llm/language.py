@@ -38,27 +38,37 @@ def distinct_words(text: str) -> bytes:
 
 
 def fit_dictionaries(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
-                     docs_per_language: int = 200, chars_per_doc: int = 2000, dictionary_bytes: int = 65536,
-                     max_languages: int = 500) -> dict[str, bytes]:
+                     docs_per_language: int = 200, dictionary_bytes: int = 65536, max_languages: int = 500) -> dict[str, bytes]:
     """Raw-content dictionaries by language from a bounded sample of labelled documents.
 
-    The sample is the ``docs_per_language`` documents of each language with the
-    smallest hashes, ``chars_per_doc`` characters of each. It is bounded by the parameters
-    at any size of the corpus, and only it reaches the driver. More than ``max_languages`` labels raise.
+    The sample is the ``docs_per_language`` documents of each language with the smallest hashes, with their whole texts.
+    A dictionary holds their distinct words, up to ``dictionary_bytes`` of them: those in most of the documents (ties: the
+    first in the alphabet), the most frequent last, where references to them are shortest. Only dictionaries reach the driver. More than ``max_languages`` labels raise.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id", "text"), "id")
-    labelled = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"),
-                           F.substring(text_col, 1, chars_per_doc).alias("text"))
+    labelled = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     sample = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= docs_per_language)
-              .orderBy("lang", "n"))
-    texts: dict[str, list[str]] = {}
-    for r in sample.select("lang", "text").toLocalIterator():
-        texts.setdefault(r["lang"], []).append(r["text"])
-        if len(texts) > max_languages:
+              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= docs_per_language))
+    common = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    words = (sample.select("lang", F.explode(F.split(_distinct_words("text"), " ")).alias("word")).where("word != ''")
+             .groupBy("lang", "word").count()
+             .withColumn("size", F.sum(F.octet_length("word") + 1).over(common.rowsBetween(Window.unboundedPreceding, 0)))
+             .where(F.col("size") <= dictionary_bytes).orderBy("lang", F.desc("size")))
+    found: dict[str, list[str]] = {}
+    for r in words.select("lang", "word").toLocalIterator():
+        found.setdefault(r["lang"], []).append(r["word"])
+        if len(found) > max_languages:
             raise ValueError(f"more than {max_languages} languages: are these labels languages?")
-    found = {lang: b" " + distinct_words(" ".join(t))[:dictionary_bytes] + b" " for lang, t in texts.items()}
-    return {lang: d for lang, d in found.items() if d.strip()}
+    return {lang: f" {' '.join(w)} ".encode() for lang, w in found.items()}
+
+
+def _distinct_words(text: str) -> Column:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([distinct_words(t.as_py()).decode() for t in texts], pa.string())
+
+    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(run, "string")(F.col(text))
 
 
 @lru_cache(maxsize=2)
