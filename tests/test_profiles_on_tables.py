@@ -105,3 +105,13 @@ def test_sql_guard_on_the_query_log(spark, scale):
             assert limit == (max_rows if max_rows is not None and max_rows >= 1 else 100)
         else:
             assert limit is None
+
+
+def test_profiles_of_many_tables_are_made_in_groups(spark, monkeypatch):
+    from trustscore.operators import profile
+    tables = {f"t{i}": spark.range(i).selectExpr("id", "cast(id AS string) AS s") for i in range(5)}
+    want = sorted(map(str, profile.profile_tables(tables).collect()))
+    monkeypatch.setattr(profile, "TABLES_PER_JOB", 2)
+    grouped = profile.profile_tables(tables)
+    assert sorted(map(str, grouped.collect())) == want and len(want) == 10
+    assert "Aggregate" not in grouped._jdf.queryExecution().toString()
