@@ -387,3 +387,15 @@ def test_long_results_are_numbered_across_tasks(spark, scratch, monkeypatch):
     number = lambda n: [(i + 1, '{"id":%d}' % i) for i in range(n)]
     assert sorted(rows[1]) == number(700) and sorted(rows[3]) == number(5)
     assert sorted(i for i, _ in rows[2]) == list(range(1, 1001)) and len({v for _, v in rows[2]}) == 1000
+
+
+def test_a_long_result_of_many_queries_is_dealt_over_tasks(spark, scratch, monkeypatch):
+    from collections import Counter
+
+    from trustscore.operators import sqlguard
+    monkeypatch.setattr(sqlguard, "ROWS_PER_TASK", 1000)
+    log = spark.createDataFrame([(i, "SELECT id FROM t ORDER BY id", 400) for i in range(50)], "query_id long, sql_text string, max_rows long")
+    found = sqlguard.run_logged_queries(spark, log, {"t": spark.range(500)}, f"{scratch}/shared")
+    rows = found.select("*", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r.query_id, r.row_no, r.row_json) for r in rows) == [(q, i + 1, '{"id":%d}' % i) for q in range(50) for i in range(400)]
+    assert max(Counter(r.task for r in rows).values()) < 5000
