@@ -92,3 +92,18 @@ def test_rows_without_partner(spark, scratch):
     assert sorted(map(tuple, spark.read.parquet(path).collect())) == [(2, "b"), (3, "b"), (5, "B"), (5, "B")]
     empty = references.reference_checks({"child": child.limit(0), "parent": parent}, [ref]).first()
     assert (empty.bad_count, empty.bad_pct, empty.passed, empty.score) == (0, 0.0, True, 100.0)
+
+
+def test_values_are_looked_up_once_per_reference(spark, monkeypatch):
+    asked, look_up = [], references.referred_values
+    monkeypatch.setattr(references, "referred_values", lambda child, parent, ref: asked.append(ref) or look_up(child, parent, ref))
+    jobs.reference_integrity_check(spark, str(data_root() / "sf0.001")).collect()
+    assert asked == jobs.REFERENCES
+
+
+def test_many_missing_values(spark, scratch, monkeypatch):
+    monkeypatch.setattr(references, "FEW_VALUES", 10)
+    tables = {"child": spark.range(3000).selectExpr("id", "id % 100 AS key"), "parent": spark.range(60)}
+    ref = references.Reference("child", "key", "parent", "id")
+    path = references.write_orphans(tables, [ref], scratch)[ref]
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == [(i, i % 100) for i in range(3000) if i % 100 >= 60]
