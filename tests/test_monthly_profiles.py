@@ -47,6 +47,11 @@ def test_drift_from_month_to_month(spark, scale):
             before[c] = pct, r.mean_value
 
 
+def test_distinct_counts_do_not_repeat_rows(spark):
+    drift = jobs.monthly_profile_drift(spark, str(data_root() / "sf0.001"))
+    assert "Expand" not in drift._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_trailing_year_after_reruns_in_any_order(spark, scratch, scale):
     df, source = payments(scale), spark.read.parquet(str(data_root() / scale / "payments.parquet"))
